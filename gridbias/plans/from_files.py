@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from gridbias import schemas
 from gridbias.functions import geo, text
 from gridbias.functions.geo import load_boxes
-from gridbias.operators import clean, metrics, warehouse
+from gridbias.operators import clean, harvest, metrics, warehouse
 from gridbias.plans.layers import Layers
+from gridbias.sources import pages as page_source
 from gridbias.sources import tables
 
 
@@ -237,3 +238,78 @@ def undersampled_in_each_continent(spark: SparkSession, base_dir: str, k: int =
 
 def cell_country_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.cell_country_coverage(Layers(spark, base_dir).staging)
+
+
+# ---- loading: captured pages -> raw collection ----------------------------------------------
+
+def _scan(spark: SparkSession, base_dir: str):
+    pages = tables.read_pages(spark, base_dir)
+    runs = tables.read_runs(spark, base_dir)
+    return pages, runs, page_source.paged_scan(pages, runs)
+
+
+def _scoped(spark: SparkSession, base_dir: str):
+    pages, runs, scan = _scan(spark, base_dir)
+    entries = page_source.unpack_pages(pages, runs, scan)
+    return runs, scan, harvest.scope_filter(entries, runs)
+
+
+def paged_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, _, scan = _scan(spark, base_dir)
+    return scan.select("harvest_id", "page_offset", "outcome", "attempts", "entries",
+                       "fetched_at", "is_empty")
+
+
+def unpack_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    pages, runs, scan = _scan(spark, base_dir)
+    return page_source.unpack_pages(pages, runs, scan).select(*page_source.ENTRY_COLUMNS)
+
+
+def scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, _, scoped = _scoped(spark, base_dir)
+    return scoped.select(*page_source.ENTRY_COLUMNS)
+
+
+def append_new(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs, _, scoped = _scoped(spark, base_dir)
+    batch = scoped.join(harvest.first_run(runs), "harvest_id", "left_semi")
+    return harvest.append_new(batch, tables.read_docs(spark, base_dir)).select(*harvest.DOC_COLUMNS)
+
+
+def _inserted(spark: SparkSession, base_dir: str):
+    runs, scan, scoped = _scoped(spark, base_dir)
+    docs = tables.read_docs(spark, base_dir)
+    return runs, scan, scoped, docs, harvest.ingest_harvests(scoped, docs)
+
+
+def ingest_harvests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inserted(spark, base_dir)[4].select(*harvest.DOC_COLUMNS)
+
+
+def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs, scan, scoped, _, inserted = _inserted(spark, base_dir)
+    return harvest.load_summary(scan, scoped, inserted, runs)
+
+
+def resume_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs, _, scoped = _scoped(spark, base_dir)
+    restart = harvest.restart_run(runs).first()
+    if restart is None:
+        return harvest.as_documents(scoped.limit(0)).select(*harvest.DOC_COLUMNS)
+    docs = tables.read_docs(spark, base_dir)
+    return harvest.resume_harvest(scoped, docs, runs, restart.harvest_id).select(*harvest.DOC_COLUMNS)
+
+
+def collection_after_harvests(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, _, _, docs, inserted = _inserted(spark, base_dir)
+    return harvest.collection_after_harvests(docs, inserted)
+
+
+def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return harvest.page_fetch_report(tables.read_pages(spark, base_dir),
+                                     tables.read_runs(spark, base_dir))
+
+
+def resume_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    return harvest.resume_point(tables.read_pages(spark, base_dir),
+                                tables.read_runs(spark, base_dir))
