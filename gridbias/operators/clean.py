@@ -119,25 +119,29 @@ def bronze_to_silver(bronze: DataFrame, years: tuple[int, int] = YEAR_RANGE,
     return add_silver_columns(kept, size).select(*schemas.SILVER_COLUMNS)
 
 
+# Staging column names and the silver column each one comes from, in staging order.
+STAGING_SOURCES = [
+    ("occurrence_id", "occurrenceKey"), ("species", "species"), ("genus", "genus"),
+    ("family", "family"), ("taxon_order", "order"), ("taxon_class", "class"),
+    ("kingdom", "kingdom"), ("latitude", "decimalLatitude"), ("longitude", "decimalLongitude"),
+    ("country", "country_clean"), ("state_province", "stateProvince"),
+    ("grid_cell", "grid_cell"), ("lat_bin", "lat_bin"), ("lon_bin", "lon_bin"),
+    ("hemisphere", "hemisphere"), ("year", "year"), ("month", "month"), ("day", "day"),
+    ("event_date", "eventDate"), ("recorded_by", "observer_key"),
+    ("institution_code", "institutionCode"), ("basis_of_record", "basisOfRecord"),
+    ("occurrence_status", "occurrenceStatus"),
+]
+
+
 def build_staging(silver: DataFrame) -> DataFrame:
     """Warehouse names; cleaned country and observer replace the raw ones."""
-    return silver.select(
-        F.col("occurrenceKey").alias("occurrence_id"),
-        "species", "genus", "family",
-        F.col("order").alias("taxon_order"),
-        F.col("class").alias("taxon_class"),
-        "kingdom",
-        F.col("decimalLatitude").alias("latitude"),
-        F.col("decimalLongitude").alias("longitude"),
-        F.col("country_clean").alias("country"),
-        F.col("stateProvince").alias("state_province"),
-        "grid_cell", "lat_bin", "lon_bin", "hemisphere", "year", "month", "day",
-        F.col("eventDate").alias("event_date"),
-        F.col("observer_key").alias("recorded_by"),
-        F.col("institutionCode").alias("institution_code"),
-        F.col("basisOfRecord").alias("basis_of_record"),
-        F.col("occurrenceStatus").alias("occurrence_status"),
-    )
+    return silver.select(*[F.col(f"`{src}`").alias(dst) for dst, src in STAGING_SOURCES])
+
+
+def staging_view_sql(silver_table: str) -> str:
+    """The staging projection as SQL text, for publishing it as a catalog view."""
+    cols = ", ".join(f"`{src}` AS `{dst}`" for dst, src in STAGING_SOURCES)
+    return f"SELECT {cols} FROM {silver_table}"
 
 
 def rejection_counts(bronze: DataFrame, silver_rows: DataFrame | None = None,

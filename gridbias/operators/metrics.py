@@ -137,12 +137,19 @@ def zscore(count: Column, avg: Column, std: Column) -> Column:
 
 
 def bias_metrics(cells: DataFrame) -> DataFrame:
-    """The flagship per-cell table: coverage, share, ranks, category and global stats."""
+    """The flagship per-cell table: coverage, share, ranks, category and global stats.
+
+    Ranks join back on the count value (and continent), never on the cell key, so the same
+    code also serves inputs where a cell key repeats.
+    """
     s = stats_literals(global_stats(cells))
-    under_over = sampling_ranks(cells).drop("total_observations")
-    in_continent = rank_in_continent(cells).drop("continent", "total_observations")
-    t = F.col("total_observations")
-    return (cells.join(under_over, "geo_key").join(in_continent, "geo_key")
+    t_name = "total_observations"
+    glob = _rank_from_histogram(cells, t_name, []).select(
+        t_name, F.col("_under").alias("undersampled_rank"), F.col("_over").alias("oversampled_rank"))
+    cont = _rank_from_histogram(cells, t_name, ["continent"]).select(
+        "continent", t_name, F.col("_under").alias("undersampled_rank_in_continent"))
+    t = F.col(t_name)
+    return (cells.join(glob, t_name).join(cont, ["continent", t_name])
             .select(*CELL_ATTRIBUTES, *COVERAGE,
                     pct_of_global(t, s["global_total"]).alias("pct_of_global"),
                     obs_per_observer(t, F.col("unique_observers")).alias("obs_per_observer"),
@@ -151,6 +158,60 @@ def bias_metrics(cells: DataFrame) -> DataFrame:
                     *[s[k].alias(k) for k in STATS]))
 
 
+def _lineage_counts(species_coded: DataFrame) -> DataFrame:
+    return species_coded.groupBy("species_key").agg(F.count(F.lit(1)).alias("_lineages"))
+
+
+def cells_as_coded(fact: DataFrame, species_coded: DataFrame, geo_coded: DataFrame) -> DataFrame:
+    """Cell rows as the fan-out join of the fact with repeated dimension keys yields them.
+
+    Joining the fact to a geography dimension with one row per (cell, country, province)
+    and a species dimension with one row per (species, lineage) repeats each observation
+    once per matching pair; grouped by cell and country, the count becomes
+    provinces(cell, country) x sum over the cell's observations of lineages(species).
+    That product is computed from aggregates, so the multiplied rows are never built;
+    distinct counts and the year span are those of the whole cell.
+    """
+    lineages = _lineage_counts(species_coded)
+    weight = (fact.groupBy("geo_key", "species_key").agg(F.count(F.lit(1)).alias("_n"))
+              .join(lineages, "species_key")
+              .groupBy("geo_key").agg(F.sum(F.col("_n") * F.col("_lineages")).alias("_w")))
+    base = coverage_by(fact.select("geo_key", "species_key", "recorded_by", "year"), ["geo_key"])
+    provinces = geo_coded.groupBy(*CELL_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_p"))
+    cells = (provinces.join(weight, "geo_key").join(base, "geo_key")
+             .withColumn("total_observations", (F.col("_p") * F.col("_w")).cast("bigint")))
+    return materialize(cells.select(*CELL_ATTRIBUTES, *COVERAGE), "cells_as_coded")
+
+
+def monthly_distribution_as_coded(fact: DataFrame, species_coded: DataFrame,
+                                  geo_coded: DataFrame) -> DataFrame:
+    """Monthly distribution with the fan-out of repeated geography and species keys.
+
+    Each observation counts once per (province row of its cell's country) and per lineage
+    row of its species; distinct species and observers are unaffected by the repeats.
+    """
+    lineages = _lineage_counts(species_coded)
+    per_cell = (fact.select("year", "month", "geo_key", "species_key")
+                .join(lineages, "species_key")
+                .groupBy("year", "month", "geo_key").agg(F.sum("_lineages").alias("_w")))
+    place = ["continent", "country", "hemisphere"]
+    provinces = geo_coded.groupBy("geo_key", *place).agg(F.count(F.lit(1)).alias("_p"))
+    keys = ["year", "month", *place]
+    counts = (per_cell.join(provinces, "geo_key")
+              .groupBy(*keys).agg(F.sum(F.col("_p") * F.col("_w")).cast("bigint").alias("observations")))
+    mapping = provinces.select("geo_key", *place)
+    species = (fact.select("year", "month", "geo_key", "species_key").distinct()
+               .join(mapping, "geo_key").groupBy(*keys)
+               .agg(F.count_distinct("species_key").alias("species_richness")))
+    observers = (fact.select("year", "month", "geo_key", "recorded_by").distinct()
+                 .join(mapping, "geo_key").groupBy(*keys)
+                 .agg(F.count_distinct("recorded_by").alias("active_observers")))
+    return (counts.join(species, keys).join(observers, keys)
+            .select("year", "month", calendar.month_name("month").alias("month_name"),
+                    calendar.season("month").alias("season"), *place, "observations",
+                    "species_richness", "active_observers"))
+
+
 def with_zscore(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("sampling_zscore", zscore(
         F.col("total_observations"), F.col("global_avg"), F.col("global_std")))

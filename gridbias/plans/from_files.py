@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from gridbias import schemas
 from gridbias.functions import geo, text
 from gridbias.functions.geo import load_boxes
-from gridbias.operators import clean, harvest, metrics, warehouse
+from gridbias.operators import clean, harvest, metrics, quality, resolution, warehouse
+from gridbias.plans import refresh
 from gridbias.plans.layers import Layers
+from gridbias.session import checkpoint_root
 from gridbias.sources import pages as page_source
 from gridbias.sources import tables
 
@@ -313,3 +315,83 @@ def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_point(spark: SparkSession, base_dir: str) -> DataFrame:
     return harvest.resume_point(tables.read_pages(spark, base_dir),
                                 tables.read_runs(spark, base_dir))
+
+
+# ---- quality checks, publishing and the weekly refresh --------------------------------------
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique(Layers(spark, base_dir).bronze, "occurrenceKey")
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_not_null(
+        Layers(spark, base_dir).bronze,
+        ["occurrenceKey", "species", "decimalLatitude", "decimalLongitude", "year", "month"])
+
+
+def check_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = Layers(spark, base_dir, persist_silver=True)
+    fact = lay.fact
+    return (quality.check_relationship(fact, "species_key", lay.dim_species, "species_key")
+            .unionByName(quality.check_relationship(fact, "geo_key", lay.dim_geography, "geo_key"))
+            .unionByName(quality.check_relationship(fact, "date_key", lay.dim_date, "date_key")))
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = Layers(spark, base_dir, persist_silver=True)
+    return (quality.check_accepted_values(lay.dim_geography, "continent", schemas.CONTINENTS)
+            .unionByName(quality.check_accepted_values(lay.bias_metrics, "bias_category",
+                                                       schemas.CATEGORIES)))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = Layers(spark, base_dir, persist_silver=True)
+    return quality.quality_report({
+        "silver_occurrences": lay.silver, "stg_occurrences": lay.staging,
+        "dim_species": lay.dim_species, "dim_geography": lay.dim_geography,
+        "dim_date": lay.dim_date, "fact_observations": lay.fact,
+        "bias_metrics": lay.bias_metrics})
+
+
+def _catalog(spark: SparkSession) -> refresh.Catalog:
+    return refresh.Catalog(spark, f"{checkpoint_root(spark)}/gridbias-warehouse")
+
+
+def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.publish_layers(_catalog(spark), tables.read_docs(spark, base_dir),
+                                  tables.read_boxes(spark, base_dir))
+
+
+def weekly_refresh(spark: SparkSession, base_dir: str, minimum: int = 90_000,
+                   on_low: str = "abort") -> DataFrame:
+    return refresh.weekly_refresh(_catalog(spark), tables.read_docs(spark, base_dir),
+                                  tables.read_boxes(spark, base_dir), minimum, on_low)
+
+
+# ---- large-input and multi-resolution coverage; parity with the fan-out model -----------------
+
+def approx_cell_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = Layers(spark, base_dir)
+    return resolution.approx_cell_coverage(lay.fact, lay.dim_geography)
+
+
+def approx_cell_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return resolution.approx_cell_quartiles(Layers(spark, base_dir).silver, size=1)
+
+
+def multi_resolution_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return resolution.multi_resolution_coverage(Layers(spark, base_dir).silver)
+
+
+def _coded(spark: SparkSession, base_dir: str):
+    lay = Layers(spark, base_dir, persist_silver=True)
+    return (lay.fact, warehouse.dim_species_as_coded(lay.staging),
+            warehouse.dim_geography_as_coded(lay.staging, lay.boxes))
+
+
+def bias_metrics_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.bias_metrics(metrics.cells_as_coded(*_coded(spark, base_dir)))
+
+
+def monthly_distribution_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.monthly_distribution_as_coded(*_coded(spark, base_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridbias.functions.geo import load_boxes
 from gridbias.operators import clean, metrics, warehouse
+from gridbias.session import materialize
 from gridbias.sources import tables
 
 
@@ -18,10 +19,12 @@ class Layers:
     written out (once), because every metric reads it several times.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, grid_size: int = 5):
+    def __init__(self, spark: SparkSession, base_dir: str, grid_size: int = 5,
+                 persist_silver: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.grid_size = grid_size
+        self.persist_silver = persist_silver
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -37,7 +40,9 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return clean.bronze_to_silver(self.bronze, size=self.grid_size)
+        """Silver; written once when several consumers read it in one job."""
+        silver = clean.bronze_to_silver(self.bronze, size=self.grid_size)
+        return materialize(silver, "silver") if self.persist_silver else silver
 
     @cached_property
     def staging(self) -> DataFrame:
