@@ -7,6 +7,8 @@ written once to the shared checkpoint folder).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from gridbias import schemas
 from gridbias.functions import geo, text
 from gridbias.functions.geo import load_boxes
 from gridbias.operators import clean, harvest, metrics, quality, resolution, warehouse
-from gridbias.plans import refresh
+from gridbias.plans import incremental, refresh
 from gridbias.plans.layers import Layers
-from gridbias.session import checkpoint_root
+from gridbias.session import checkpoint_root, scratch_path
 from gridbias.sources import pages as page_source
 from gridbias.sources import tables
+from gridbias.streaming import docs as docs_stream
+from gridbias.streaming import pages as pages_stream
 
 
 # ---- refinement: raw -> bronze -> silver -> staging -------------------------------------
@@ -395,3 +399,53 @@ def bias_metrics_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_distribution_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.monthly_distribution_as_coded(*_coded(spark, base_dir))
+
+
+# ---- incremental refresh ------------------------------------------------------------------------
+
+DEFAULT_MARK = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def incremental_silver_refresh(spark: SparkSession, base_dir: str,
+                               mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Silver built up to ``mark``, then refreshed with everything ingested after it."""
+    store = incremental.SilverStore(spark, scratch_path(spark, "incremental"))
+    bronze = Layers(spark, base_dir).bronze
+    store.build(bronze, mark)
+    return store.refresh(bronze)
+
+
+# ---- streams ---------------------------------------------------------------------------------
+
+def stream_dedup_docs(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+    root = scratch_path(spark, "stream-dedup")
+    proc = docs_stream.DedupStream(spark, root)
+    docs_stream.run(tables.read_stream(spark, base_dir, "occurrence_docs", files_per_batch),
+                    proc, f"{root}/checkpoint")
+    return proc.result()
+
+
+def stream_cell_counts(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+    root = scratch_path(spark, "stream-cells")
+    proc = docs_stream.SilverCountsStream(spark, root)
+    docs_stream.run(tables.read_stream(spark, base_dir, "occurrence_docs", files_per_batch),
+                    proc, f"{root}/checkpoint")
+    return proc.cell_counts()
+
+
+def stream_bias_metrics(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+    root = scratch_path(spark, "stream-bias")
+    boxes = load_boxes(tables.read_boxes(spark, base_dir))
+    proc = docs_stream.SilverCountsStream(spark, root, boxes, publish_path=f"{root}/bias_metrics")
+    docs_stream.run(tables.read_stream(spark, base_dir, "occurrence_docs", files_per_batch),
+                    proc, f"{root}/checkpoint")
+    return proc.published()
+
+
+def stream_ingest_pages(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+    root = scratch_path(spark, "stream-pages")
+    proc = pages_stream.PageLoadStream(spark, root, tables.read_runs(spark, base_dir),
+                                       tables.read_docs(spark, base_dir))
+    docs_stream.run(tables.read_stream(spark, base_dir, "occurrence_pages", files_per_batch),
+                    proc, f"{root}/checkpoint")
+    return proc.summary()

@@ -46,3 +46,19 @@ def read_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "continent_boxes")
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """A path the file stream source accepts for one table.
+
+    A stream source needs a directory or a glob; this glob matches the table whether it is a
+    single Parquet file or a folder of files.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream a table's files in order, ``files_per_batch`` files per micro-batch."""
+    return (spark.readStream.schema(DECLARED[name])
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(stream_path(base_dir, name)))
