@@ -21,11 +21,19 @@ def strip_spaces(c) -> Column:
     return F.trim(_col(c))
 
 
+MAX_DOUBLE = 1.7976931348623157e308
+
+
 def decimal_or_null(c) -> Column:
-    """Text to double by the decimal rule; unreadable or non-finite values become NULL."""
+    """Text to double by the decimal rule; unreadable or non-finite values become NULL.
+
+    The pattern is tested once; a text that passes it can only be non-finite by overflow,
+    which the range test catches (Spark orders NaN above every number, so it fails too).
+    """
     text = strip_spaces(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN),
+                  F.when(F.abs(value) <= F.lit(MAX_DOUBLE), value))
 
 
 def int_or_null(c) -> Column:

@@ -23,12 +23,28 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than cores.
+
+    A table stored as one large row group scans as a single task, and every row-wise step
+    fused into that scan would run on one core.  Used for the page log, whose rows are large
+    JSON bodies and parsing dominates; cheap per-row work is not worth the extra exchange.
+    A large table spread over many files and row groups already has enough partitions and is
+    left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one table; known tables use their declared schema."""
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if name == "occurrence_pages" else df
 
 
 def read_docs(spark: SparkSession, base_dir: str) -> DataFrame:
