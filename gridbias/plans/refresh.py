@@ -58,7 +58,8 @@ class Catalog:
 
     def publish_view(self, layer: str, obj: str, sql_text: str) -> DataFrame:
         name = self.name(layer, obj)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql_text}")
         return self.spark.table(name)
 
