@@ -71,14 +71,13 @@ def with_grid(df: DataFrame, size: int = 5, lat: str = "decimalLatitude",
 def first_stored_per_key(df: DataFrame, key: str = schemas.KEY) -> DataFrame:
     """One row per key: the earliest ``_ingested_at``, ties to the smallest ``_id``.
 
-    Expressed as ``min`` over a struct led by the ordering columns, so the choice is a plain
-    aggregation: each map task keeps one row per key before the shuffle, which absorbs keys
-    with very many versions.
+    ``row_number() = 1`` over the key lets Spark place a partial group limit before the
+    shuffle, so each map task forwards at most one row per key (a key with very many versions
+    never piles up in one task), and columns that later steps do not use are pruned before
+    the shuffle instead of travelling with every row.
     """
-    cols = [c for c in df.columns if c != key]
-    ordered = ["_ingested_at", "_id"] + [c for c in cols if c not in ("_ingested_at", "_id")]
-    picked = df.groupBy(key).agg(F.min(F.struct(*ordered)).alias("_best"))
-    return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in cols]).select(*df.columns)
+    w = Window.partitionBy(key).orderBy(F.col("_ingested_at").asc(), F.col("_id").asc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedup_by_key(bronze: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ from gridbias.streaming import docs as docs_stream
 from gridbias.streaming import pages as pages_stream
 
 
+def _shared(spark: SparkSession, base_dir: str) -> Layers:
+    """Layers for reports that read silver through several branches (dimensions and fact):
+    silver is written once to shared storage and every branch reads only its columns."""
+    return Layers(spark, base_dir, persist_silver=True)
+
+
 # ---- refinement: raw -> bronze -> silver -> staging -------------------------------------
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +140,7 @@ def fact_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = Layers(spark, base_dir)
+    lay = _shared(spark, base_dir)
     return warehouse.star_join(lay.fact, lay.dim_species, lay.dim_geography, lay.dim_date)
 
 
@@ -162,23 +168,23 @@ def multi_country_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- metrics -----------------------------------------------------------------------------
 
 def cell_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.cell_coverage(Layers(spark, base_dir).cells)
+    return metrics.cell_coverage(_shared(spark, base_dir).cells)
 
 
 def global_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.global_stats(Layers(spark, base_dir).cells)
+    return metrics.global_stats(_shared(spark, base_dir).cells)
 
 
 def sampling_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.sampling_ranks(Layers(spark, base_dir).cells)
+    return metrics.sampling_ranks(_shared(spark, base_dir).cells)
 
 
 def rank_in_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.rank_in_continent(Layers(spark, base_dir).cells)
+    return metrics.rank_in_continent(_shared(spark, base_dir).cells)
 
 
 def pct_of_global(spark: SparkSession, base_dir: str) -> DataFrame:
-    cells = Layers(spark, base_dir).cells
+    cells = _shared(spark, base_dir).cells
     s = metrics.stats_literals(metrics.global_stats(cells))
     return cells.select("geo_key", "total_observations",
                         metrics.pct_of_global(F.col("total_observations"), s["global_total"])
@@ -186,7 +192,7 @@ def pct_of_global(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def obs_per_observer(spark: SparkSession, base_dir: str) -> DataFrame:
-    cells = Layers(spark, base_dir).cells
+    cells = _shared(spark, base_dir).cells
     return cells.select("geo_key", "total_observations", "unique_observers",
                         metrics.obs_per_observer(F.col("total_observations"),
                                                  F.col("unique_observers"))
@@ -194,7 +200,7 @@ def obs_per_observer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bias_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    cells = Layers(spark, base_dir).cells
+    cells = _shared(spark, base_dir).cells
     s = metrics.stats_literals(metrics.global_stats(cells))
     return cells.select("geo_key", "total_observations",
                         metrics.bias_category(F.col("total_observations"), s["p25"], s["p50"],
@@ -202,44 +208,44 @@ def bias_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bias_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).bias_metrics
+    return _shared(spark, base_dir).bias_metrics
 
 
 def sampling_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.sampling_zscore(Layers(spark, base_dir).cells)
+    return metrics.sampling_zscore(_shared(spark, base_dir).cells)
 
 
 def monthly_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).monthly
+    return _shared(spark, base_dir).monthly
 
 
 def monthly_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = Layers(spark, base_dir)
+    lay = _shared(spark, base_dir)
     return metrics.monthly_by_continent(lay.fact, lay.dim_geography)
 
 
 def ordered_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.ordered_monthly_report(Layers(spark, base_dir).monthly)
+    return metrics.ordered_monthly_report(_shared(spark, base_dir).monthly)
 
 
 def bias_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.bias_bands(Layers(spark, base_dir).cells)
+    return metrics.bias_bands(_shared(spark, base_dir).cells)
 
 
 def continent_density(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.continent_density(Layers(spark, base_dir).cells)
+    return metrics.continent_density(_shared(spark, base_dir).cells)
 
 
 def most_undersampled(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return metrics.most_undersampled(Layers(spark, base_dir).bias_metrics, k)
+    return metrics.most_undersampled(_shared(spark, base_dir).bias_metrics, k)
 
 
 def category_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.category_by_continent(Layers(spark, base_dir).bias_metrics)
+    return metrics.category_by_continent(_shared(spark, base_dir).bias_metrics)
 
 
 def undersampled_in_each_continent(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    return metrics.undersampled_in_each_continent(Layers(spark, base_dir).bias_metrics, k)
+    return metrics.undersampled_in_each_continent(_shared(spark, base_dir).bias_metrics, k)
 
 
 def cell_country_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,7 +381,7 @@ def weekly_refresh(spark: SparkSession, base_dir: str, minimum: int = 90_000,
 # ---- large-input and multi-resolution coverage; parity with the fan-out model -----------------
 
 def approx_cell_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = Layers(spark, base_dir)
+    lay = _shared(spark, base_dir)
     return resolution.approx_cell_coverage(lay.fact, lay.dim_geography)
 
 
