@@ -318,3 +318,48 @@ def cell_country_coverage(stg: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_observations"),
                  F.count_distinct("species").alias("unique_species"),
                  F.count_distinct("recorded_by").alias("unique_observers")))
+
+
+def sampling_effort_by_decade(fact: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per decade and continent: observations, sampled cells, species and observers.
+
+    Shows how coverage shifted over time; cells, species and observers are counted directly
+    at this grain.
+    """
+    geo = geography.select("geo_key", "continent")
+    rows = (fact.select("geo_key", "species_key", "recorded_by", calendar.decade("year").alias("decade"))
+            .join(geo, "geo_key"))
+    return rows.groupBy("decade", "continent").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("geo_key").alias("cells"),
+        F.count_distinct("species_key").alias("species"),
+        F.count_distinct("recorded_by").alias("observers"))
+
+
+def basis_of_record_mix(fact: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per continent and basis of record: observations and their share of the continent."""
+    geo = geography.select("geo_key", "continent")
+    per = (fact.select("geo_key", "basis_of_record").join(geo, "geo_key")
+           .groupBy("continent", "basis_of_record").agg(F.count(F.lit(1)).alias("observations")))
+    total = F.sum("observations").over(Window.partitionBy("continent"))
+    return per.select("continent", "basis_of_record", "observations",
+                      (F.col("observations") * 100.0 / total).alias("share_pct"))
+
+
+def observer_concentration(fact: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per cell: observations, observers and the share made by its most active observer.
+
+    A cell whose coverage rests on one person is fragile even when its count looks healthy.
+    Observations are first counted per (cell, observer), so a busy cell reaches the final
+    step as one row per observer, never as raw rows.
+    """
+    per = fact.groupBy("geo_key", "recorded_by").agg(F.count(F.lit(1)).alias("_n"))
+    per_cell = per.groupBy("geo_key").agg(
+        F.sum("_n").cast("bigint").alias("total_observations"),
+        F.count(F.lit(1)).cast("bigint").alias("unique_observers"),
+        F.max("_n").cast("bigint").alias("top_observer_observations"))
+    return (per_cell.join(geography.select("geo_key", "grid_cell", "continent"), "geo_key")
+            .select("geo_key", "grid_cell", "continent", "total_observations", "unique_observers",
+                    "top_observer_observations",
+                    (F.col("top_observer_observations") / F.col("total_observations"))
+                    .alias("top_observer_share")))

@@ -455,3 +455,20 @@ def stream_ingest_pages(spark: SparkSession, base_dir: str, files_per_batch: int
     docs_stream.run(tables.read_stream(spark, base_dir, "occurrence_pages", files_per_batch),
                     proc, f"{root}/checkpoint")
     return proc.summary()
+
+
+# ---- further coverage reports -------------------------------------------------------------------
+
+def sampling_effort_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = _shared(spark, base_dir)
+    return metrics.sampling_effort_by_decade(lay.fact, lay.dim_geography)
+
+
+def basis_of_record_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = _shared(spark, base_dir)
+    return metrics.basis_of_record_mix(lay.fact, lay.dim_geography)
+
+
+def observer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    lay = _shared(spark, base_dir)
+    return metrics.observer_concentration(lay.fact, lay.dim_geography)
