@@ -72,7 +72,9 @@ def stats_literals(stats: DataFrame) -> dict[str, Column]:
 def _rank_from_histogram(cells: DataFrame, count_col: str, partition: list[str]) -> DataFrame:
     """Competition ranks (ties share, gaps follow) from counts of each distinct value.
 
-    Only the distinct counts are ordered, so the work grows with distinct values, not cells.
+    Only the distinct counts are ordered, so the work grows with distinct values, not cells:
+    d distinct positive counts sum to at least d(d+1)/2 observations, so d never exceeds
+    sqrt(2 * observations) (about a million for 5e11 rows), whatever the grid size.
     """
     hist = cells.groupBy(*partition, count_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*partition).orderBy(count_col)
@@ -305,11 +307,23 @@ def monthly_by_continent(fact: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def ordered_monthly_report(monthly: DataFrame) -> DataFrame:
-    """Monthly rows with their 1-based place in report order."""
+    """Monthly rows with their 1-based place in report order.
+
+    The place is the row's number within its (year, month), partitioned by month so it
+    spreads over the cluster, plus the number of rows of all earlier months.  Only the
+    per-month sizes, at most 12 per calendar year, are ordered globally.
+    """
     order = ["year", "month", "continent", "country", "hemisphere"]
-    w = Window.orderBy(*[F.col(c).asc() for c in order])
-    return monthly.select(F.row_number().over(w).alias("position"), *order,
-                          "observations", "species_richness", "active_observers")
+    within = Window.partitionBy("year", "month").orderBy(
+        *[F.col(c).asc() for c in ("continent", "country", "hemisphere")])
+    ranked = monthly.withColumn("_rn", F.row_number().over(within))
+    sizes = monthly.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("year", "month",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (ranked.join(offsets, ["year", "month"])
+            .select((F.col("_off") + F.col("_rn")).cast("int").alias("position"), *order,
+                    "observations", "species_richness", "active_observers"))
 
 
 def cell_country_coverage(stg: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from gridbias.functions.geo import load_boxes
 from gridbias.operators import clean, harvest, metrics, quality, resolution, warehouse
 from gridbias.plans import incremental, refresh
 from gridbias.plans.layers import Layers
-from gridbias.session import checkpoint_root, scratch_path
+from gridbias.session import checkpoint_root, materialize, scratch_path
 from gridbias.sources import pages as page_source
 from gridbias.sources import tables
 from gridbias.streaming import docs as docs_stream
@@ -225,7 +225,7 @@ def monthly_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ordered_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.ordered_monthly_report(_shared(spark, base_dir).monthly)
+    return metrics.ordered_monthly_report(materialize(_shared(spark, base_dir).monthly, "monthly"))
 
 
 def bias_bands(spark: SparkSession, base_dir: str) -> DataFrame:
