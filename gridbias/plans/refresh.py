@@ -59,7 +59,7 @@ class Catalog:
     def publish_view(self, layer: str, obj: str, sql_text: str) -> DataFrame:
         name = self.name(layer, obj)
         if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
-            self.spark.sql(f"DROP TABLE {name}")
+            raise RuntimeError(f"{name} exists as a table; refusing to replace it with a view")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql_text}")
         return self.spark.table(name)
 
