@@ -57,7 +57,7 @@ def duck_rows(con, sql: str, columns, places: int = 6):
     names = [d[0] for d in cur.description]
     recs = [dict(zip(names, r)) for r in cur.fetchall()]
     missing = [c for c in columns if c not in names]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     return rows_of(recs, columns, places)
 
 

@@ -1,4 +1,4 @@
-"""A plain-Python, one-record-at-a-time replay of the loader, used as a test reference."""
+"""A plain-Python, one-record-at-a-time replay of the loader, used as the expected result in tests."""
 
 from __future__ import annotations
 

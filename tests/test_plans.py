@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridbias.operators import clean
-from gridbias.operators.reference_sql import BATCH_QUERIES
+from gridbias.operators.report_sql import BATCH_QUERIES
 from gridbias.plans import from_files
 from gridbias.plans.layers import Layers
 
