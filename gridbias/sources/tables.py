@@ -32,10 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     A large table spread over many files and row groups already has enough partitions and is
     left as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
