@@ -110,3 +110,7 @@ def test_stream_ingest_pages_equals_batch(spark, scrambled, tmp_path):
     _same(proc.summary(), from_files.load_summary(spark, src))
     got = proc.inserted_documents().select("occurrenceKey", "species", "_ingested_at")
     _same(got, from_files.ingest_harvests(spark, src).select("occurrenceKey", "species", "_ingested_at"))
+    grown = proc.collection()
+    assert grown.count() == tables.read_docs(spark, src).count() + got.count()
+    docs_stream.run(tables.read_stream(spark, staged, "occurrence_pages"), proc, f"{root}/ck")
+    assert proc.collection().count() == grown.count()
