@@ -162,7 +162,7 @@ def species_lineage_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def multi_country_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.multi_country_cells(Layers(spark, base_dir).staging)
+    return warehouse.multi_country_cells(_shared(spark, base_dir).staging)
 
 
 # ---- metrics -----------------------------------------------------------------------------
@@ -394,7 +394,7 @@ def approx_cell_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def multi_resolution_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return resolution.multi_resolution_coverage(Layers(spark, base_dir).silver)
+    return resolution.multi_resolution_coverage(_shared(spark, base_dir).silver)
 
 
 def _coded(spark: SparkSession, base_dir: str):
