@@ -57,9 +57,13 @@ def _same(a, b):
         rows_of([r.asDict() for r in b.select(*cols).collect()], cols)
 
 
-def test_stream_dedup_equals_batch(spark, scrambled):
+def test_stream_dedup_equals_batch(spark, scrambled, tmp_path):
     src, dst = scrambled
     got = from_files.stream_dedup_docs(spark, dst)
+    compacted = docs_stream.DedupStream(spark, str(tmp_path / "c"), compact_every=2)
+    docs_stream.run(tables.read_stream(spark, dst, "occurrence_docs"), compacted, str(tmp_path / "ck"))
+    _same(compacted.result(), got)
+    assert os.path.isdir(str(tmp_path / "c" / "versions" / "snapshots" / "upto=1"))
     want = (tables.read_docs(spark, src).groupBy("occurrenceKey").count())
     assert got.count() == want.count()
     from gridbias.operators import clean
@@ -90,11 +94,13 @@ def test_restart_neither_loses_nor_repeats(spark, scrambled, tmp_path):
         os.rename(p, h)
     root = str(tmp_path / "state")
     boxes = load_boxes(tables.read_boxes(spark, src))
-    proc = docs_stream.SilverCountsStream(spark, root, boxes, publish_path=f"{root}/bias")
+    proc = docs_stream.SilverCountsStream(spark, root, boxes, publish_path=f"{root}/bias",
+                                          compact_every=2)
     docs_stream.run(tables.read_stream(spark, staged, "occurrence_docs"), proc, f"{root}/ck")
     for p, h in zip(paths[3:], hidden):
         os.rename(h, p)
-    proc2 = docs_stream.SilverCountsStream(spark, root, boxes, publish_path=f"{root}/bias")
+    proc2 = docs_stream.SilverCountsStream(spark, root, boxes, publish_path=f"{root}/bias",
+                                           compact_every=2)
     docs_stream.run(tables.read_stream(spark, staged, "occurrence_docs"), proc2, f"{root}/ck")
     _same(proc2.published(), from_files.bias_metrics(spark, src))
 
