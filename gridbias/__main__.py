@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from gridbias.functions.geo import load_boxes
+from gridbias.operators import clean
 from gridbias.plans import from_files, loading, refresh
 from gridbias.session import build_session
 from gridbias.sources import tables
@@ -36,11 +38,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.command == "refresh":
-        out = refresh.weekly_refresh(refresh.Catalog(spark, args.root),
-                                     tables.read_docs(spark, args.input),
-                                     tables.read_boxes(spark, args.input),
+        catalog = refresh.Catalog(spark, args.root)
+        boxes = tables.read_boxes(spark, args.input)
+        out = refresh.weekly_refresh(catalog, tables.read_docs(spark, args.input), boxes,
                                      args.minimum, args.on_low)
         out.show(truncate=False)
+        if out.count() > 1:
+            silver = catalog.table("silver", "silver_occurrences")
+            clean.continent_summary(silver, load_boxes(boxes, max_order=6)).show(truncate=False)
     elif args.command == "load":
         out = loading.load_runs(spark, tables.read_pages(spark, args.input),
                                 tables.read_runs(spark, args.input), args.collection, args.summary)
