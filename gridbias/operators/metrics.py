@@ -377,3 +377,23 @@ def observer_concentration(fact: DataFrame, geography: DataFrame) -> DataFrame:
                     "top_observer_observations",
                     (F.col("top_observer_observations") / F.col("total_observations"))
                     .alias("top_observer_share")))
+
+
+def institution_concentration(fact: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per cell: observations, publishing institutions and the share of the largest one.
+
+    Separates spatial bias from publisher bias: a well-covered cell fed by one institution
+    reflects that publisher's programme more than general sampling effort.  Counts are taken
+    per (cell, institution) first; a NULL institution counts as one publisher.
+    """
+    inst = F.coalesce(F.col("institution_code"), F.lit("")).alias("_inst")
+    per = fact.groupBy("geo_key", inst).agg(F.count(F.lit(1)).alias("_n"))
+    per_cell = per.groupBy("geo_key").agg(
+        F.sum("_n").cast("bigint").alias("total_observations"),
+        F.count(F.lit(1)).cast("bigint").alias("institutions"),
+        F.max("_n").cast("bigint").alias("top_institution_observations"))
+    return (per_cell.join(geography.select("geo_key", "grid_cell", "continent"), "geo_key")
+            .select("geo_key", "grid_cell", "continent", "total_observations", "institutions",
+                    "top_institution_observations",
+                    (F.col("top_institution_observations") / F.col("total_observations"))
+                    .alias("top_institution_share")))

@@ -549,3 +549,9 @@ def observer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each cell's observations made by its most active observer."""
     lay = _shared(spark, base_dir)
     return metrics.observer_concentration(lay.fact, lay.dim_geography)
+
+
+def institution_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each cell's observations published by its largest institution."""
+    lay = _shared(spark, base_dir)
+    return metrics.institution_concentration(lay.fact, lay.dim_geography)
