@@ -397,3 +397,20 @@ def institution_concentration(fact: DataFrame, geography: DataFrame) -> DataFram
                     "top_institution_observations",
                     (F.col("top_institution_observations") / F.col("total_observations"))
                     .alias("top_institution_share")))
+
+
+def seasonal_coverage_gaps(fact: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per cell: how many calendar months have observations, and which months have none.
+
+    Shows where coverage is seasonal rather than spatial: a cell sampled only in the breeding
+    season can look well covered by its count.  The month set of a cell has at most 12
+    members, so gathering it per cell is bounded.
+    """
+    months = fact.select("geo_key", "month").distinct()
+    per_cell = months.groupBy("geo_key").agg(F.collect_set("month").alias("_seen"))
+    missing = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda m: ~F.array_contains(F.col("_seen"), m))
+    return (per_cell.join(geography.select("geo_key", "grid_cell", "continent"), "geo_key")
+            .select("geo_key", "grid_cell", "continent",
+                    F.size("_seen").cast("bigint").alias("months_observed"),
+                    F.array_join(F.transform(missing, lambda m: m.cast("string")), ",")
+                    .alias("missing_months")))

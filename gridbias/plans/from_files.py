@@ -555,3 +555,9 @@ def institution_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each cell's observations published by its largest institution."""
     lay = _shared(spark, base_dir)
     return metrics.institution_concentration(lay.fact, lay.dim_geography)
+
+
+def seasonal_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar months with and without observations in each cell."""
+    lay = _shared(spark, base_dir)
+    return metrics.seasonal_coverage_gaps(lay.fact, lay.dim_geography)
