@@ -131,3 +131,24 @@ def test_incremental_equals_full_rebuild(spark, tmp_path, mark):
     cols = full.columns
     assert rows_of([r.asDict() for r in merged.collect()], cols) == rows_of([r.asDict() for r in full.collect()], cols)
     assert store.current()[0] in (0, 1)
+
+
+def test_refresh_fails_the_run_on_a_failing_check(spark, small, tmp_path):
+    """A made-up document whose latitude is far beyond any grid passes the silver filter
+    (coordinates are not range-checked) but gets no grid cell, so a not-null check fails."""
+    docs = tables.read_docs(spark, small)
+    bad = docs.limit(1).withColumn("occurrenceKey", F.lit("far-away")).withColumn(
+        "decimalLatitude", F.lit("1e12")).withColumn("species", F.lit("Sp far")).withColumn(
+        "year", F.lit("2020")).withColumn("month", F.lit("5")).withColumn("_id", F.lit("f" * 24))
+    cat = refresh.Catalog(spark, str(tmp_path / "wh"), prefix=f"q{uuid.uuid4().hex[:6]}_")
+    with pytest.raises(quality.QualityCheckFailed):
+        refresh.weekly_refresh(cat, docs.unionByName(bad), tables.read_boxes(spark, small), minimum=1)
+    failed = {(r.table_name, r.column_name) for r in quality.quality_report({
+        "silver_occurrences": cat.table("silver", "silver_occurrences"),
+        "stg_occurrences": cat.table("staging", "stg_occurrences"),
+        "dim_species": cat.table("marts", "dim_species"),
+        "dim_geography": cat.table("marts", "dim_geography"),
+        "dim_date": cat.table("marts", "dim_date"),
+        "fact_observations": cat.table("marts", "fact_observations"),
+        "bias_metrics": cat.table("metrics", "bias_metrics")}).collect() if not r.passed}
+    assert ("silver_occurrences", "grid_cell") in failed
