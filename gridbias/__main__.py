@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m gridbias <command> ...`` or ``python -m gridbias``.
+"""Command line: ``python -m gridbias <command> ...``, or on a cluster
+``spark-submit --py-files gridbias.zip gridbias/__main__.py <command> ...``.
 
 Commands:
   refresh  INPUT ROOT [--minimum N] [--on-low abort|continue]   weekly full refresh
