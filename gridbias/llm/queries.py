@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm import bpe, packing, token_files
+from gridbias.llm import bpe, exact, packing, sharding, simhash, token_files
 from gridbias.llm.common import read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import scratch_path
@@ -34,3 +34,24 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_documents(spark, folder), path, tokenizer_path("word_bpe_49k.json"), END_ID)
     return (token_files.starts(spark, path).join(token_files.checksums(spark, path), ["file", "row"])
             .select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups: 3-word shingles, links at 2 differing bits or fewer."""
+    found = simhash.near_duplicates(read_documents(spark, folder), within=2, shingle=3)
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one of equal text that stays, which is the one with the largest id."""
+    docs = read_documents(spark, folder).select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    return exact.exact_duplicates(docs, keep="largest").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to eight shards by id, and show where a ninth shard would take them."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_documents(spark, folder).select("doc_id", (F.length(text) + 1).cast("long").alias("size"),
+                                                F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    return sharding.assign_shards(docs, "doc_id", 8).withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), 9))
