@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm import bpe, exact, packing, sharding, simhash, token_files
+from gridbias.llm import bpe, exact, packing, quality, sharding, simhash, token_files
 from gridbias.llm.common import read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import scratch_path
@@ -55,3 +55,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", (F.length(text) + 1).cast("long").alias("size"),
                                                 F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
     return sharding.assign_shards(docs, "doc_id", 8).withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), 9))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base check and verdict for every document.
+
+    A document fails the base check if it has fewer than 10 words or if more than a fifth of its
+    words repeat; the others are kept by the probability that the rules' votes give them.
+    """
+    judged = quality.judge_quality(read_documents(spark, folder))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counts = [F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select(F.col("id").alias("doc_id"), *counts, failed.alias("base_failed"),
+                         (~failed & F.col("good")).alias("kept"), "quality")
