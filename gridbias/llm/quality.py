@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gridbias.session import materialize
 
-SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Words of a window whose repetition marks its words as repeated.
 WINDOW = 5
@@ -31,9 +30,15 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def count_of(text: Column, characters: str) -> Column:
+    """Number of characters of a class such as ``A-Z``."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+
 def _repeated(words: Column) -> Column:
     """Words that lie in a window which the same text holds twice or more."""
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),
+                          lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))))
 
     def covered(hashes: Column) -> Column:
         # Sorted with their places, equal windows are neighbours; a window repeats if it equals the one before or after.
@@ -56,86 +61,82 @@ def _repeated(words: Column) -> Column:
 def count_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts that the rules look at, for every whole text; a NULL text has none of anything."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
-    counts = let(words_of(text), lambda w: F.struct(F.size(w).alias("n_words"), _repeated(w).alias("n_repeat_words"),
-                                                    F.size(F.array_distinct(w)).alias("n_distinct_words")))
-    squeezed = F.length(F.translate(text, SPACES, ""))
-    found = docs.select(
-        F.col(id_col).alias("id"), counts.alias("of_words"), squeezed.alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-        (F.length(text) - F.length(F.translate(text, "0123456789", ""))).alias("n_digits"),
-        (F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))).alias("n_capitals"),
-        (F.length(text) - F.length(F.translate(text, ".,;:!?", ""))).alias("n_marks"))
-    return found.select("id", "of_words.*", *(c for c in found.columns if c not in ("id", "of_words")))
+    lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(r"^[\x20\x09-\x0D]*$"))
+    counts = let(words_of(text), lambda w: F.struct(
+        F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
+        _repeated(w).alias("n_repeat_words"), F.size(F.array_distinct(w)).alias("n_distinct_words")))
+    found = docs.select(F.col(id_col).alias("id"), counts.alias("of_words"), count_of(text, SYMBOLS).alias("n_symbols"),
+                        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
+                        count_of(text, "A-Z").alias("n_capitals"))
+    return found.select("id", "of_words.*", "n_symbols", "n_dup_lines", "n_capitals")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad from ``bad`` on and good up to ``good``; abstains in between or without a value."""
+    """Votes bad (-1) where ``bad`` holds, good (1) where ``good`` holds, and else abstains (0)."""
 
     name: str
-    value: Column = field(compare=False)
-    good: float
-    bad: float
+    bad: Column = field(compare=False)
+    good: Column = field(default=None, compare=False)
 
     def vote(self) -> Column:
-        up = self.bad > self.good
-        low = self.value <= self.good if up else self.value >= self.good
-        high = self.value >= self.bad if up else self.value <= self.bad
-        return F.when(low, 1).when(high, -1).otherwise(0)
+        vote = F.when(self.bad, -1)
+        return F.coalesce(vote if self.good is None else vote.when(self.good, 1), F.lit(0))
 
 
 def default_rules() -> list[Rule]:
-    """Each looks at another weakness, so that their mistakes are nearly independent."""
+    """Each weakness is seen by two rules, so that the rules can confirm each other."""
     words, chars = F.nullif("n_words", F.lit(0)), F.nullif("word_chars", F.lit(0))
     return [
-        Rule("length", F.col("n_words"), good=40, bad=15),
-        Rule("symbols", F.col("n_symbols") / words, good=0.02, bad=0.2),
-        Rule("repeated_windows", F.col("n_repeat_words") / words, good=0.05, bad=0.2),
-        Rule("repeated_lines", F.col("n_dup_lines") / words, good=0.002, bad=0.02),
-        Rule("capitals", F.col("n_capitals") / chars, good=0.08, bad=0.4),
-        Rule("digits", F.col("n_digits") / chars, good=0.05, bad=0.25),
-        Rule("marks", F.col("n_marks") / words, good=0.3, bad=0.8),
+        Rule("length", F.col("n_words") < 5, F.col("n_words") >= 50),
+        Rule("word_length", (chars / words < 2) | (chars / words > 15)),
+        Rule("symbols", F.col("n_symbols") / words >= 0.15),
+        Rule("symbol_share", F.col("n_symbols") / chars >= 0.03),
+        Rule("repeated_windows", F.col("n_repeat_words") / words >= 0.2),
+        Rule("few_distinct_words", (words >= 20) & (F.col("n_distinct_words") / F.sqrt(words) < 2.5)),
+        Rule("repeated_lines", F.col("n_dup_lines") / words >= 0.02),
+        Rule("capitals", F.col("n_capitals") / chars >= 0.4),
     ]
 
 
+#: How often rules are believed to vote (bad, abstain, good) before any document is seen.
+BELIEF = {"good": {-1: 0.02, 0: 0.49, 1: 0.49}, "bad": {-1: 0.4, 0: 0.5, 1: 0.1}}
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """Share of good documents, and how often each rule gives each vote for good and bad ones."""
+    """Share of good documents, and each rule's rates of votes for good and for bad documents."""
 
     good: float
     votes: tuple[dict[int, tuple[float, float]], ...]
 
     def log_odds(self, pattern: tuple[int, ...]) -> float:
-        odds = math.log(self.good / (1 - self.good))
-        return odds + sum(math.log(table[v][0] / table[v][1]) for table, v in zip(self.votes, pattern) if v)
+        """Log odds that a document with these votes is good."""
+        return math.log(self.good / (1 - self.good)) + sum(self.evidence(i, v) for i, v in enumerate(pattern))
+
+    def evidence(self, rule: int, vote: int) -> float:
+        good, bad = self.votes[rule][vote]
+        return math.log(good / bad)
 
 
-def fit_label_model(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> LabelModel:
+def fit_label_model(patterns: dict[tuple[int, ...], int], rules: int, rounds: int = 100) -> LabelModel:
     """Expectation maximisation over the number of documents with each pattern of votes.
 
-    Abstentions carry no evidence.  Starts from the belief that rules are right four times in
-    five; a rule's votes are smoothed by one document each, so none becomes certain.
+    Starts from ``BELIEF``, which also names the classes: bad documents are those that draw more
+    bad votes.  It counts as one document of either class, so no rate becomes zero.
     """
-    rules = len(next(iter(patterns), ()))
-    model = LabelModel(0.8, ({1: (0.8, 0.2), -1: (0.2, 0.8)},) * rules)
+    model = LabelModel(0.9, ({v: (BELIEF["good"][v], BELIEF["bad"][v]) for v in (-1, 0, 1)},) * rules)
     for _ in range(rounds):
-        good, total = 1.0, 2.0
-        counts = [{1: [1.0, 1.0], -1: [1.0, 1.0]} for _ in range(rules)]
+        good, bad = 1.0, 1.0
+        counts = [{v: [BELIEF["good"][v], BELIEF["bad"][v]] for v in (-1, 0, 1)} for _ in range(rules)]
         for pattern, number in patterns.items():
-            posterior = 1 / (1 + math.exp(-max(-500.0, min(500.0, model.log_odds(pattern)))))
-            good += number * posterior
-            total += number
+            share = 1 / (1 + math.exp(-max(-500.0, min(500.0, model.log_odds(pattern)))))
+            good += number * share
+            bad += number * (1 - share)
             for count, vote in zip(counts, pattern):
-                if vote:
-                    count[vote][0] += number * posterior
-                    count[vote][1] += number * (1 - posterior)
-        tables = []
-        for count in counts:
-            sums = [count[1][k] + count[-1][k] for k in (0, 1)]
-            tables.append({v: (count[v][0] / sums[0], count[v][1] / sums[1]) for v in (1, -1)})
-        model = LabelModel(good / total, tuple(tables))
+                count[vote][0] += number * share
+                count[vote][1] += number * (1 - share)
+        model = LabelModel(good / (good + bad), tuple({v: (g / good, b / bad) for v, (g, b) in c.items()} for c in counts))
     return model
 
 
@@ -144,17 +145,16 @@ def judge_quality(docs: DataFrame, least: float = 0.5, rules: list[Rule] | None
     """Counts, posterior probability ``quality`` and verdict ``good`` (at least ``least``) per document.
 
     The model is fitted on all documents: their votes are summed to at most 3^rules patterns, the
-    only thing that leaves the cluster.  A NULL text has no words and is judged by its length
-    alone.  Rows that repeat are judged alike; other columns of ``docs`` are ignored.
+    only thing that leaves the cluster.  A NULL text has no words and is judged like an empty one.  Rows that repeat are judged alike; other columns of ``docs`` are ignored.
     """
     rules = rules or default_rules()
     counted = materialize(count_features(docs, id_col, text_col), "quality_counts")
     votes = counted.select("*", *(r.vote().alias(f"vote_{r.name}") for r in rules))
     names = [f"vote_{r.name}" for r in rules]
     patterns = {tuple(row[:-1]): row[-1] for row in votes.groupBy(*names).count().collect()}
-    model = fit_label_model(patterns)
+    model = fit_label_model(patterns, len(rules))
     odds = F.lit(math.log(model.good / (1 - model.good)))
-    for name, table in zip(names, model.votes):
-        odds = odds + F.when(F.col(name) == 1, math.log(table[1][0] / table[1][1])) \
-            .when(F.col(name) == -1, math.log(table[-1][0] / table[-1][1])).otherwise(0.0)
+    for i, name in enumerate(names):
+        odds = odds + F.when(F.col(name) == 1, model.evidence(i, 1)).when(F.col(name) == -1, model.evidence(i, -1)) \
+            .otherwise(model.evidence(i, 0))
     return votes.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("good", F.col("quality") >= least)
