@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm import bpe, exact, packing, quality, sharding, simhash, token_files
-from gridbias.llm.common import read_documents
+from gridbias.llm import bpe, exact, language, packing, quality, sharding, simhash, token_files
+from gridbias.llm.common import held_out, read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import scratch_path
 
@@ -68,3 +68,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select(F.col("id").alias("doc_id"), *counts, failed.alias("base_failed"),
                          (~failed & F.col("good")).alias("kept"), "quality")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from learning."""
+    docs = read_documents(spark, folder)
+    apart = held_out(F.col("doc_id"), 4)
+    model = language.fit_languages(docs.where(~apart), tokenizer_path("piece_bpe_32k.model"))
+    found = language.identify_languages(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
