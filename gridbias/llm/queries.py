@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm import bpe, exact, language, packing, quality, sharding, simhash, token_files
+from gridbias.llm import bpe, exact, language, ngrams, packing, quality, sharding, simhash, token_files
 from gridbias.llm.common import held_out, read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import scratch_path
@@ -77,3 +77,10 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(~apart), tokenizer_path("piece_bpe_32k.model"))
     found = language.identify_languages(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Backoff and unigram scores of every document; a seventh of the documents is held out."""
+    apart = held_out(F.col("doc_id"), 7)
+    scored = ngrams.katz_scores(read_documents(spark, folder), ~apart).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
