@@ -9,15 +9,13 @@ probabilities are learned.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import text_rows
-
 #: Runs of letters (and of number signs that are no digits, which no language claims).
 LETTERS = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
@@ -140,21 +138,19 @@ def fit_languages(labelled: DataFrame, pieces_path: str, most: int = FITTED_ON,
     return model
 
 
-def identify_languages(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, lang_pred, score`` for every whole text; only the text is looked at.
+def language_of(text: Column, model: PieceModel) -> Column:
+    """``struct<lang_pred, score>`` of a whole text; NULL or a text without a letter is ``und`` with score 0."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)  # vocabulary times languages: a few megabytes
 
-    A NULL text or one without a letter is ``und`` with score 0.  Rows that repeat are judged
-    alike; other columns are ignored.
-    """
-    kind = docs.schema[id_col].dataType.simpleString()
-    session = docs.sparkSession
-    shared = session.sparkContext.broadcast(model)  # vocabulary times languages: a few megabytes
-
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(t) for t in next(text_rows([batch]))[1]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())], names=["id", "lang_pred", "score"])
-
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .mapInArrow(judge, f"id {kind}, lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(t or "") for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                                          names=["lang_pred", "score"])
+
+    return judge.asNondeterministic()(text)
+
+
+def identify_languages(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, lang_pred, score`` for every row; other columns are ignored, and repeated rows are judged alike."""
+    return docs.select(F.col(id_col).alias("id"), language_of(F.col(text_col), model).alias("found")).select("id", "found.*")

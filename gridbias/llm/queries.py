@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm import bpe, exact, language, ngrams, packing, quality, sharding, simhash, token_files
+from gridbias.llm import bpe, exact, language, ngrams, packing, passages, quality, sharding, simhash, token_files
 from gridbias.llm.common import held_out, read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import scratch_path
@@ -84,3 +84,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     apart = held_out(F.col("doc_id"), 7)
     scored = ngrams.katz_scores(read_documents(spark, folder), ~apart).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that an earlier document holds."""
+    stripped = passages.remove_passages(read_documents(spark, folder), length=50)
+    return stripped.withColumnRenamed("id", "doc_id").drop("text")
