@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def text_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[st
         yield batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
 
 
-def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow``, named so that plans and callers read alike."""
-    return df.mapInArrow(function, schema)
+def slices(batches: Iterable[pa.RecordBatch], most: int = 10_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches whose second column is text so that each holds about ``most`` bytes of it."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
+        begin = 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + most, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end

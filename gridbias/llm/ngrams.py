@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import ASCII_LOWER, WORD, text_rows
+from gridbias.llm.common import ASCII_LOWER, WORD, slices, text_rows
 from gridbias.session import materialize
 
 #: Words with a number of their own, at most; 20 bits hold them, the end and the class of others.
@@ -87,7 +87,7 @@ class Vocabulary:
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, count)`` over all training documents of ``(id, text, train)``, words being hashed keys."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, tokens, _ = hashed_words(next(text_rows([batch]))[1])
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(tokens, minlength=len(keys)))], names=["word", "count"])
 
@@ -132,7 +132,7 @@ def bigram_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, split = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             ids, train = batch.column(0).to_numpy(zero_copy_only=False), batch.column("train").to_numpy(zero_copy_only=False)
             keys, tokens, lengths = hashed_words(next(text_rows([batch]))[1])
             if not len(ids):
@@ -240,7 +240,7 @@ def score_rare_words(docs: DataFrame, counted: DataFrame, vocabulary: Vocabulary
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, tokens, lengths = hashed_words(next(text_rows([batch]))[1])
             rare = shared.value.numbers(keys)[tokens] == OTHER if len(tokens) else np.zeros(0, bool)
             doc = np.repeat(np.arange(len(lengths)), lengths)[rare]
