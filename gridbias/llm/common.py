@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words are maximal runs of characters other than space, tab, line feed, VT, FF and CR.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ASCII_LOWER = str.maketrans(UPPER, UPPER.lower())
+def lower_words(text: str) -> list[bytes]:
+    """UTF-8 words of a text with A to Z in lower case.
+
+    Words are parted by space, tab, line feed, VT, FF and CR, which is how ``bytes`` split and fold.
+    """
+    return text.encode().lower().split()
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import ASCII_LOWER, WORD, slices, text_rows
+from gridbias.llm.common import lower_words, slices, text_rows
 from gridbias.session import materialize
 
 #: Words with a number of their own, at most; 20 bits hold them, the end and the class of others.
@@ -31,18 +31,18 @@ END, OTHER = 0, 1
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Tokens that one block of the bigram table should hold.
-BLOCK = 4_000_000
+BLOCK = 1_500_000
 
 
-def word_hash(word: str) -> int:
+def word_hash(word: bytes) -> int:
     """Signed 64-bit key of a word."""
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 1) - 2 ** 63
+    return xxhash.xxh64_intdigest(word, 1) - 2 ** 63
 
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the distinct words of some texts, the word number of each token, and tokens per text."""
-    split = [WORD.findall(t.translate(ASCII_LOWER)) for t in texts]
-    coded = pa.array([w for words in split for w in words], pa.string()).dictionary_encode()
+    split = [lower_words(t) for t in texts]
+    coded = pa.array([w for words in split for w in words], pa.binary()).dictionary_encode()
     keys = np.fromiter(map(word_hash, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
     return keys, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.array([len(w) for w in split], np.int64)
 

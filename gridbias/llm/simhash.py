@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import ASCII_LOWER, WORD, text_rows
+from gridbias.llm.common import lower_words, slices, text_rows
 from gridbias.llm.components import connected_components
 from gridbias.session import materialize
 
@@ -31,11 +31,11 @@ DIRECT = 512
 
 def fingerprint(text: str, shingle: int = 3) -> int:
     """64-bit SimHash over the text's word shingles, repeats included; 0 without a word."""
-    words = WORD.findall(text.translate(ASCII_LOWER))
+    words = lower_words(text)
     if not words:
         return 0
-    joined = " ".join(words).encode()
-    ends = np.cumsum([len(w.encode()) + 1 for w in words]) - 1
+    joined = b" ".join(words)
+    ends = np.cumsum(list(map(len, words))) + np.arange(len(words))
     first = np.concatenate([[0], ends[:-1] + 1])
     n = max(1, len(words) - shingle + 1)
     cuts = zip(first[:n].tolist(), ends[min(shingle, len(words)) - 1:].tolist())
@@ -50,7 +50,7 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, fingerprint)`` of each whole text; NULL and texts without words have fingerprint 0."""
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = np.array([fingerprint(t, shingle) for t in next(text_rows([batch]))[1]], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["id", "fingerprint"])
 
