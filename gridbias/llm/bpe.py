@@ -58,7 +58,7 @@ class WordEncoder:
     def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self.ranks = ranks
         self.remembered = remembered
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, words: pa.ListArray) -> pa.ListArray:
         coded = words.flatten().dictionary_encode()
@@ -67,10 +67,10 @@ class WordEncoder:
         ids = []
         for word in coded.dictionary.to_pylist():
             if (found := self.known.get(word)) is None:
-                found = self.known[word] = np.array(merge(word.encode(), self.ranks), np.int32)
+                found = self.known[word] = np.array(merge(word.encode(), self.ranks), np.int32).tobytes()
             ids.append(found)
-        cuts = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
+        cuts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         gathered = pa.ListArray.from_arrays(pa.array(cuts), values).take(coded.indices)
         lengths = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(gathered).to_numpy())])[lengths.astype(np.int64)]

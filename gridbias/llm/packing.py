@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import text_rows
+from gridbias.llm.common import slices, text_rows
 from gridbias.llm.tokens import file_encoder
 from gridbias.session import materialize
 
@@ -125,7 +125,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = file_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             owner = []
             for i, packed in enumerate(encoder.pack(next(text_rows([batch]))[1])):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import text_rows
+from gridbias.llm.common import slices, text_rows
 from gridbias.llm.tokens import file_encoder
 
 #: Ids repeat, so a dictionary packs them into as many bits as the vocabulary needs; a column
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file_encoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             ((_, texts),) = text_rows([batch])
             packed = [p + end for p in encoder.pack(texts)]
             sizes = np.array([len(p) // 4 for p in packed], np.int64)
