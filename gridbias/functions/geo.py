@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bins are computed only for coordinates of plausible magnitude; beyond this a bin would not
-# fit the integer bin columns.
-MAX_ABS_COORDINATE = 1.0e9
+# The integer bin columns hold bins in this range; a coordinate beyond it has no bin.
+INT_MIN, INT_MAX = -2**31, 2**31 - 1
 MAX_BOXES = 10_000
 
 
@@ -21,12 +20,13 @@ def grid_bin(c, size: int = 5) -> Column:
     ``floor(x / size) * size`` is corrected by one step where floating-point division
     rounds across a multiple.
     """
-    x = _col(c)
+    # Values far outside are cleared first, so that the multiplication can't overflow.
+    x = F.when(_col(c).between(INT_MIN - size, INT_MAX + size), _col(c))
     raw = F.floor(x / F.lit(float(size))) * F.lit(size)
     fixed = (F.when(raw > x, raw - size)
              .when(raw + size <= x, raw + size)
              .otherwise(raw))
-    return F.when(F.abs(x) <= MAX_ABS_COORDINATE, fixed.cast("int"))
+    return F.when(fixed.between(INT_MIN, INT_MAX), fixed.cast("int"))
 
 
 def grid_cell_id(lat_bin, lon_bin) -> Column:

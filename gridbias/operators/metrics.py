@@ -361,22 +361,26 @@ def basis_of_record_mix(fact: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def observer_concentration(fact: DataFrame, geography: DataFrame) -> DataFrame:
-    """Per cell: observations, observers and the share made by its most active observer.
+    """Per cell: observations, observers and the share made by its most active named observer.
+
+    Anonymous records may come from many people, so they are no observer; their share stands apart.
 
     A cell whose coverage rests on one person is fragile even when its count looks healthy.
     Observations are first counted per (cell, observer), so a busy cell reaches the final
     step as one row per observer, never as raw rows.
     """
     per = fact.groupBy("geo_key", "recorded_by").agg(F.count(F.lit(1)).alias("_n"))
+    named = F.when(F.col("recorded_by") != "anonymous", F.col("_n"))
     per_cell = per.groupBy("geo_key").agg(
         F.sum("_n").cast("bigint").alias("total_observations"),
-        F.count(F.lit(1)).cast("bigint").alias("unique_observers"),
-        F.max("_n").cast("bigint").alias("top_observer_observations"))
+        F.count(named).cast("bigint").alias("unique_observers"),
+        F.coalesce(F.max(named), F.lit(0)).cast("bigint").alias("top_observer_observations"),
+        (F.lit(1) - F.coalesce(F.sum(named), F.lit(0)) / F.sum("_n")).alias("anonymous_share"))
     return (per_cell.join(geography.select("geo_key", "grid_cell", "continent"), "geo_key")
             .select("geo_key", "grid_cell", "continent", "total_observations", "unique_observers",
                     "top_observer_observations",
                     (F.col("top_observer_observations") / F.col("total_observations"))
-                    .alias("top_observer_share")))
+                    .alias("top_observer_share"), "anonymous_share"))
 
 
 def institution_concentration(fact: DataFrame, geography: DataFrame) -> DataFrame:
@@ -384,14 +388,15 @@ def institution_concentration(fact: DataFrame, geography: DataFrame) -> DataFram
 
     Separates spatial bias from publisher bias: a well-covered cell fed by one institution
     reflects that publisher's programme more than general sampling effort.  Counts are taken
-    per (cell, institution) first; a NULL institution counts as one publisher.
+    per (cell, institution) first; records without an institution count
+    as observations, not as a publisher.
     """
-    inst = F.coalesce(F.col("institution_code"), F.lit("")).alias("_inst")
-    per = fact.groupBy("geo_key", inst).agg(F.count(F.lit(1)).alias("_n"))
+    per = fact.groupBy("geo_key", "institution_code").agg(F.count(F.lit(1)).alias("_n"))
+    known = F.when(F.col("institution_code").isNotNull(), F.col("_n"))
     per_cell = per.groupBy("geo_key").agg(
         F.sum("_n").cast("bigint").alias("total_observations"),
-        F.count(F.lit(1)).cast("bigint").alias("institutions"),
-        F.max("_n").cast("bigint").alias("top_institution_observations"))
+        F.count(known).cast("bigint").alias("institutions"),
+        F.coalesce(F.max(known), F.lit(0)).cast("bigint").alias("top_institution_observations"))
     return (per_cell.join(geography.select("geo_key", "grid_cell", "continent"), "geo_key")
             .select("geo_key", "grid_cell", "continent", "total_observations", "institutions",
                     "top_institution_observations",

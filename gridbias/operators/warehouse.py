@@ -85,10 +85,12 @@ FACT_COLUMNS = ["occurrence_id", "species_key", "geo_key", "date_key", "recorded
 
 
 def fact_observations(stg: DataFrame) -> DataFrame:
-    """One row per staged occurrence with its three hashed keys; a narrow projection."""
+    """One row per staged occurrence with its three hashed keys; a narrow projection.
+
+    No row is dropped: without a species, cell or date its key is NULL, for the not-null checks to report.
+    """
     has_date = F.col("year").between(1900, 2026) & F.col("month").between(1, 12)
-    return (stg.where(F.col("species").isNotNull() & F.col("grid_cell").isNotNull())
-            .select("occurrence_id",
+    return (stg.select("occurrence_id",
                     keys.species_key("species").alias("species_key"),
                     keys.geo_key("grid_cell").alias("geo_key"),
                     F.when(has_date, keys.date_key("year", "month")).alias("date_key"),

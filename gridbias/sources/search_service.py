@@ -120,8 +120,9 @@ class SearchPagesReader(DataSourceReader):
                          status, error, body))
             if status == 200:
                 found = _has_results(body)
-                return rows, ("empty" if found is False else "ok")
-            if status == 503:
+                if found is not None:
+                    return rows, ("ok" if found else "empty")
+            if status in (200, 503):  # an unreadable body is a failure of the service as well
                 kind = "503"
             elif status is None and error and error.startswith("timeout"):
                 kind = "timeout"
