@@ -32,8 +32,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's ids to token files and describe each document from the files."""
     path = scratch_path(spark, "token_ids")
     token_files.write_token_files(read_documents(spark, folder), path, tokenizer_path("word_bpe_49k.json"), END_ID)
-    return (token_files.starts(spark, path).join(token_files.checksums(spark, path), ["file", "row"])
-            .select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32"))
+    return token_files.starts(spark, path, token_files.checksums(spark, path)) \
+        .select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,33 +60,42 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         .write.options(**LAYOUT).parquet(path)
 
 
-def starts(spark: SparkSession, path: str) -> DataFrame:
-    """Per document ``(id, start, n_tokens)``: the ids stored before it, read from the counts alone.
+def stored(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """Columns of the token files, with the ``file`` and ``row`` that hold each document."""
+    return spark.read.parquet(path).select(*columns, F.col("_metadata.file_path").alias("file"),
+                                           F.col("_metadata.row_index").alias("row"))
+
+
+def starts(spark: SparkSession, path: str, rows: DataFrame | None = None) -> DataFrame:
+    """Per document ``(id, n_tokens, file, row)`` and ``start``, the number of ids stored before it.
 
-    Sums run inside each file; the files' own totals then shift them.
+    Only the counts are read.  ``rows`` may hold these columns with more beside them, as
+    ``checksums`` returns them; ``start`` is then added there.  Sums run inside each file, and the
+    files' own totals then shift them.
     """
-    rows = spark.read.parquet(path).select("id", "n_tokens", F.col("_metadata.file_path").alias("file"),
-                                           F.col("_metadata.row_index").alias("row"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    files = stored(spark, path, "n_tokens").groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     inside = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    rows = stored(spark, path, "id", "n_tokens") if rows is None else rows
     return (rows.withColumn("inner", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
-            .join(files, "file")
-            .select("id", "file", "row", (F.col("base") + F.col("inner")).alias("start"), "n_tokens"))
+            .join(files, "file").withColumn("start", F.col("base") + F.col("inner")).drop("base", "inner"))
 
 
 def checksums(spark: SparkSession, path: str) -> DataFrame:
-    """Per document the CRC-32 of its stored ids as little-endian unsigned 32-bit integers."""
+    """Per document ``(id, n_tokens, file, row)`` and ``ids_crc32``, the CRC-32 of its stored ids.
+
+    The ids are taken as little-endian unsigned 32-bit integers.
+    """
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
             data = memoryview(np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), "<u4")).cast("B")
             cuts = lists.offsets.to_numpy() * 4
             sums = [crc32(data[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("row"), pa.array(sums, pa.int64())],
-                                             names=["file", "row", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], names=[*kept, "ids_crc32"])
 
-    stored = spark.read.parquet(path).select("ids", F.col("_metadata.file_path").alias("file"),
-                                             F.col("_metadata.row_index").alias("row"))
-    return stored.mapInArrow(digest, "file string, row bigint, ids_crc32 bigint")
+    kept = ["id", "n_tokens", "file", "row"]
+    rows = stored(spark, path, "id", "n_tokens", "ids")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(digest, f"id {kind}, n_tokens bigint, file string, row bigint, ids_crc32 bigint")

@@ -8,9 +8,10 @@ Runs of white space are never cut, because their ids depend on the whole run.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,10 @@ import numpy as np
 GAP = re.compile(r" (?<=\S )(?=\S)")
 #: Chunks remembered by one Python worker, about 200 bytes each.
 REMEMBERED = 1_500_000
+#: A space and a word of ASCII characters.
+ASCII_WORD = re.compile(r" [!-~]+")
+#: Steps of a normalizer that at most put such a word in lower case.
+PLAIN_STEPS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
 
 
 class ChunkedEncoder:
@@ -70,4 +75,20 @@ def file_encoder(path: str) -> ChunkedEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return ChunkedEncoder(lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    normalizer = tokenizer.normalizer
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_lowered(texts: list[str]) -> Iterator[list[int]]:
+        plain = [ASCII_WORD.fullmatch(t) is not None for t in texts]
+        tokenizer.normalizer = None
+        words = iter(encode([t.lower() for t, p in zip(texts, plain) if p]))
+        tokenizer.normalizer = normalizer
+        others = iter(encode([t for t, p in zip(texts, plain) if not p]))
+        return (next(words if p else others) for p in plain)
+
+    # Python lowers ASCII words much faster than the normalizer, which tracks every character.
+    steps = json.loads(normalizer.__getstate__()).get("normalizers", []) if normalizer else []
+    lowers = {"type": "Lowercase"} in steps and all(step in PLAIN_STEPS for step in steps)
+    return ChunkedEncoder(encode_lowered if lowers else encode)

@@ -46,7 +46,7 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs):
 def test_token_files_hold_every_id_in_document_order(spark, docs):
     path = scratch_path(spark, "token_files_test")
     token_files.write_token_files(docs, path, tokenizer_path("word_bpe_49k.json"), 2)
-    got = {r.id: r for r in token_files.starts(spark, path).join(token_files.checksums(spark, path), ["file", "row"]).collect()}
+    got = {r.id: r for r in token_files.starts(spark, path, token_files.checksums(spark, path)).collect()}
     start = 0
     for i, text in enumerate(TEXTS):
         ids = packed("word_bpe_49k.json", text)
