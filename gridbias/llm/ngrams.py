@@ -41,10 +41,14 @@ def word_hash(word: bytes) -> int:
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the distinct words of some texts, the word number of each token, and tokens per text."""
-    split = [lower_words(t) for t in texts]
-    coded = pa.array([w for words in split for w in words], pa.binary()).dictionary_encode()
+    parts, lengths = [pa.array([], pa.binary())], []
+    for begin in range(0, len(texts), 200):  # Python objects for all words at once take many times the space of the text
+        split = [lower_words(t) for t in texts[begin:begin + 200]]
+        parts.append(pa.array([w for words in split for w in words], pa.binary()))
+        lengths += map(len, split)
+    coded = pa.concat_arrays(parts).dictionary_encode()
     keys = np.fromiter(map(word_hash, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
-    return keys, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.array([len(w) for w in split], np.int64)
+    return keys, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.array(lengths, np.int64)
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
