@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ LETTERS = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
 #: Documents per language that the model is fitted on, and rounds of fitting.
 FITTED_ON, ROUNDS = 500, 3
-#: Words remembered by one Python worker.
+#: Tokens remembered by one Python worker.
 REMEMBERED = 1_000_000
+#: Characters whose probabilities are multiplied before the logarithm is taken, and words scored at once.
+LINK, TOGETHER = 60, 20_000
 
 
 def piece_vocabulary(path: str) -> list[str]:
@@ -34,86 +37,151 @@ def piece_vocabulary(path: str) -> list[str]:
     return sorted(p for p in pieces if p.strip("▁").isalpha() or p == "▁")
 
 
+class Lattice(NamedTuple):
+    """All places where a piece fits into some words.
+
+    The words stand one after the other with one place more than they have characters, so that
+    every border between characters has a number.  Pieces are sorted by how far into the word
+    they end; ``levels`` holds where each such group begins.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    levels: np.ndarray
+
+
 class PieceModel:
     """Piece probabilities of several languages, one column for each."""
 
     def __init__(self, languages: list[str], pieces: list[str]):
         self.languages = languages
         self.index = {p: i for i, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces))
         self.probability = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))  # the last: any other character
+        alphabet = sorted(set("".join(pieces)))
+        self.codes = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int64)  # 0: in no piece, as is all beyond the last
+        self.codes[[ord(c) for c in alphabet]] = np.arange(len(alphabet)) + 1
+        nodes = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = sorted((nodes[p[:-1]] * (len(alphabet) + 1) + int(self.codes[ord(p[-1])]), node, self.index.get(p, -1))
+                       for p, node in nodes.items() if p)
+        self.steps = np.array([*steps, (2 ** 62, 0, -1)], np.int64).T.copy()
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.scores: list[np.ndarray] = []
-
-    def cuts(self, word: str) -> list[list[tuple[int, int]]]:
-        """For each end in the word, the start and number of every piece that ends there."""
-        ends: list[list[tuple[int, int]]] = [[] for _ in range(len(word) + 1)]
-        find, other = self.index.get, len(self.index)
-        for start in range(len(word)):
-            for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                if (piece := find(word[start:end])) is not None:
-                    ends[end].append((start, piece))
-                elif end == start + 1:
-                    ends[end].append((start, other))
-        return ends
-
-    def forward(self, ends: list[list[tuple[int, int]]], table: list[list[float]]) -> list[list[float]]:
-        """Probability of each prefix by language, scaled down for no language alone."""
-        sums = [[1.0] * len(self.languages)]
-        for arcs in ends[1:]:
-            total = [0.0] * len(self.languages)
-            for start, piece in arcs:
-                total = [t + a * p for t, a, p in zip(total, sums[start], table[piece])]
-            sums.append(total)
+        self.scores = np.zeros((1024, len(self.languages)))
+
+    def lattice(self, words: list[str]) -> Lattice:
+        """Walk the prefix tree of the pieces from all places of all words at once."""
+        letters = np.frombuffer(("\n".join(words) + "\n").encode("utf-32-le", "surrogatepass"), "<u4")
+        codes = self.codes[np.minimum(letters, len(self.codes) - 1)]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        last = np.cumsum(sizes + 1) - 1
+        first = last - sizes
+        codes[last] = 0  # no piece goes beyond its word
+        inside = np.ones(len(codes), bool)
+        inside[last] = False
+        start = np.flatnonzero(inside)
+        node, length, found = np.zeros(len(start), np.int64), 0, []
+        keys, child, number = self.steps
+        width = int(self.codes.max()) + 1
+        while len(start):
+            key = node * width + codes[start + length]
+            at = np.searchsorted(keys, key)
+            fits = (keys[at] == key) & (codes[start + length] > 0)
+            piece = np.where(fits, number[at], -1)
+            length += 1
+            if length == 1:
+                piece[piece < 0] = len(self.index)
+            whole = piece >= 0
+            found.append((start[whole], start[whole] + length, piece[whole]))
+            start, node = start[fits], child[at[fits]]
+        start, end, piece = map(np.concatenate, zip(*found))
+        depth = end - np.repeat(first, sizes + 1)[end]
+        order = np.lexsort((end, depth))
+        levels = np.searchsorted(depth[order], np.arange(1, sizes.max() + 2))
+        return Lattice(first, last, start[order], end[order], piece[order], levels)
+
+    def forward(self, cuts: Lattice, chance: np.ndarray) -> np.ndarray:
+        """Probability of the characters before each border, summed over all ways to cut them."""
+        sums = np.zeros((cuts.last[-1] + 1, *chance.shape[1:]))
+        sums[cuts.first] = 1
+        for begin, stop in zip(cuts.levels[:-1], cuts.levels[1:]):
+            end = cuts.end[begin:stop]
+            group = np.flatnonzero(np.diff(end, prepend=-1))
+            sums[end[group]] = np.add.reduceat(sums[cuts.start[begin:stop]] * chance[begin:stop], group)
         return sums
 
     def fit(self, words: Iterable[tuple[int, str, int]], rounds: int = ROUNDS) -> None:
         """Learn from ``(language, word, count)`` by expectation maximisation."""
-        arcs = [(language, number, self.cuts("▁" + word[:60])) for language, word, number in words]
+        words = list(words)
+        parts = []
+        for begin in range(0, len(words), TOGETHER):
+            language, text, number = zip(*words[begin:begin + TOGETHER])
+            cuts = self.lattice(["▁" + w[:LINK] for w in text])
+            owner = np.searchsorted(cuts.last, cuts.start)
+            parts.append((cuts, np.array(language)[owner], np.array(number, np.float64)))
         for _ in range(rounds):
             counts = np.full(self.probability.shape, 0.01)
-            columns = self.probability.T.tolist()
-            for language, number, ends in arcs:
-                p = columns[language]
-                ahead = [1.0] + [0.0] * (len(ends) - 1)
-                for end in range(1, len(ends)):
-                    ahead[end] = sum(ahead[start] * p[piece] for start, piece in ends[end])
-                behind = [0.0] * (len(ends) - 1) + [1.0]
-                for end in range(len(ends) - 1, 0, -1):
-                    share = behind[end] * number / ahead[-1]
-                    for start, piece in ends[end]:
-                        counts[piece, language] += ahead[start] * p[piece] * share
-                        behind[start] += p[piece] * behind[end]
+            for cuts, language, number in parts:
+                chance = self.probability[cuts.piece, language]
+                ahead = self.forward(cuts, chance)
+                behind = np.zeros(len(ahead))
+                behind[cuts.last] = number / ahead[cuts.last]
+                for begin, stop in zip(cuts.levels[-2::-1], cuts.levels[:0:-1]):
+                    np.add.at(behind, cuts.start[begin:stop], chance[begin:stop] * behind[cuts.end[begin:stop]])
+                np.add.at(counts, (cuts.piece, language), ahead[cuts.start] * chance * behind[cuts.end])
             self.probability = counts / counts.sum(0)
+        self.forget()
+
+    def learn(self, tokens: set[str]) -> None:
+        """Score the words of tokens that are not known yet; a token's score is the sum over its words."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        new = list(tokens.difference(self.known))
+        for begin in range(0, len(new), TOGETHER):
+            part = new[begin:begin + TOGETHER]
+            owner, links = [], []
+            for i, token in enumerate(part):
+                for word in [token] if token.isalpha() else LETTERS.findall(token):
+                    word = "▁" + word
+                    for at in range(0, len(word), LINK):  # a chain of factors, so that endless words don't underflow
+                        owner.append(i)
+                        links.append(word[at:at + LINK])
+            total = np.zeros((len(part), len(self.languages)))
+            for at in range(0, len(links), TOGETHER):
+                cuts = self.lattice(links[at:at + TOGETHER])
+                np.add.at(total, owner[at:at + TOGETHER], np.log(self.forward(cuts, self.probability[cuts.piece])[cuts.last]))
+            while len(self.known) + len(part) > len(self.scores):
+                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+            self.scores[len(self.known):len(self.known) + len(part)] = total
+            self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Natural log probability of each word by language."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.scores = {}, []
-        if not self.scores:
-            self.table, self.filled = self.probability.tolist(), 0
-            self.matrix = np.zeros((1024, len(self.languages)))
-            self.scores = [self.matrix]
-        for word in set(words).difference(self.known):
-            total = np.zeros(len(self.languages))
-            for begin in range(0, len(word), 60):  # a chain of factors, so that endless words don't underflow
-                part = word[begin:begin + 60]
-                total += np.log(self.forward(self.cuts(part if begin else "▁" + part), self.table)[-1])
-            if self.filled == len(self.matrix):
-                self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)])
-            self.matrix[self.filled] = total
-            self.known[word] = self.filled
-            self.filled += 1
-        return self.matrix[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
-
-    def predict(self, text: str) -> tuple[str, float]:
-        """Most probable language and its posterior probability, all languages being as likely at first."""
-        words = LETTERS.findall(text.lower()) if any(map(str.isalpha, text)) else []
-        if not words or not self.languages:
-            return NO_LANGUAGE, 0.0
-        total = self.word_scores(words).sum(0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        self.learn(set(words))
+        return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Most probable language of each text and its posterior probability, all languages being as likely at first."""
+        found = []
+        for begin in range(0, len(texts), 200):
+            part = texts[begin:begin + 200]
+            tokens = [t.lower().split() if self.languages and any(map(str.isalpha, t)) else [] for t in part]
+            self.learn(set().union(*tokens))
+            for words in tokens:
+                if not words:
+                    found.append((NO_LANGUAGE, 0.0))
+                    continue
+                total = self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0)
+                best = int(total.argmax())
+                found.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return found
 
 
 def fit_languages(labelled: DataFrame, pieces_path: str, most: int = FITTED_ON,
@@ -144,7 +212,7 @@ def language_of(text: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def judge(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t or "") for t in texts.to_pylist()]
+        found = shared.value.predict([t or "" for t in texts.to_pylist()])
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                                           names=["lang_pred", "score"])
 

@@ -26,7 +26,7 @@ def test_forward_sums_all_segmentations():
         for k in (0, 1):
             table = {p: model.probability[i, k] for p, i in model.index.items()}
             assert math.isclose(scores[k], math.log(all_cuts("▁" + word, table, model.probability[-1, k])), rel_tol=1e-9)
-    assert model.predict("x" * 5000)[0] in ("x", "y")
+    assert model.predict(["x" * 5000])[0][0] in ("x", "y")
 
 
 def test_held_out_accuracy_and_odd_texts(spark):
