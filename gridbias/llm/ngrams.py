@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import lower_words, slices, text_rows
+from gridbias.llm.common import blobs, deal, join_blobs, lower_words, pack, slices, text_rows
 from gridbias.session import materialize
 
 #: Words with a number of their own, at most; 20 bits hold them, the end and the class of others.
@@ -32,6 +32,8 @@ END, OTHER = 0, 1
 DISCOUNTED = 5
 #: Tokens that one block of the bigram table should hold.
 BLOCK = 1_500_000
+#: Stands for a missing id while documents are scored.
+NO_ID = -2 ** 63
 
 
 def word_hash(word: bytes) -> int:
@@ -113,8 +115,8 @@ def learn_vocabulary(counted: DataFrame, ends: int, most: int = NUMBERED) -> Voc
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
-    """Compress ascending 64-bit numbers: differences, with equal byte places side by side."""
-    steps = np.diff(numbers, prepend=np.uint64(0)).astype("<u8")
+    """Compress 64-bit numbers, best if ascending: differences, with equal byte places side by side."""
+    steps = np.diff(numbers.astype("<u8"), prepend=np.uint64(0))
     return np.array([len(numbers)], "<u8").tobytes() + pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
@@ -152,7 +154,7 @@ def bigram_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 present, local = np.unique(doc[rows], return_inverse=True)
                 packed = np.sort((history[rows] << 44 | word[rows] << 24 | local).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(block)]), pa.array([ids[present].tolist()], pa.list_(pa.int64())),
+                    [pa.array([int(block)]), pa.array([squeeze(ids[present])], pa.binary()),
                      pa.array([train[present].tolist()], pa.list_(pa.bool_())), pa.array([squeeze(packed)], pa.binary())],
                     names=["block", "ids", "train", "tokens"])
 
@@ -160,17 +162,17 @@ def bigram_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         rows, ids, train, first = [], [], [], 0
         for doc_ids, trained, data in zip(parts["ids"].to_pylist(), parts["train"].to_pylist(), parts["tokens"].to_pylist()):
             rows.append(unsqueeze(data) + np.uint64(first))
-            ids += doc_ids
+            ids.append(unsqueeze(doc_ids))
             train += trained
-            first += len(doc_ids)
+            first += len(trained)
         tokens = np.sort(np.concatenate(rows))
         number = pair_counts(tokens, np.array(train))[2]
         frequency = np.bincount(np.minimum(number, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        return pa.table({"ids": pa.array([ids], pa.list_(pa.int64())), "train": pa.array([train], pa.list_(pa.bool_())),
+        return pa.table({"ids": pa.array([squeeze(np.concatenate(ids))], pa.binary()), "train": pa.array([train], pa.list_(pa.bool_())),
                          "tokens": pa.array([squeeze(tokens)], pa.binary()), "counts": pa.array([frequency.tolist()], pa.list_(pa.int64()))})
 
-    return docs.select("id", "text", "train").mapInArrow(spread, "block bigint, ids array<bigint>, train array<boolean>, tokens binary") \
-        .groupBy("block").applyInArrow(gather, "ids array<bigint>, train array<boolean>, tokens binary, counts array<bigint>")
+    return docs.select("id", "text", "train").mapInArrow(spread, "block bigint, ids binary, train array<boolean>, tokens binary") \
+        .groupBy("block").applyInArrow(gather, "ids binary, train array<boolean>, tokens binary, counts array<bigint>")
 
 
 def pair_counts(tokens: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +194,10 @@ def history_sums(pairs: np.ndarray, counts: np.ndarray, words: Vocabulary, disco
 
 
 def score_bigrams(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Sums over each document's tokens in each block: ``id, n_tokens, n_known, base_score, score``."""
+    """``(id, score)``: log10 probability of each document's words and class of rare words.
+
+    What the blocks add to a document's score travels in packed columns, by part of the ids.
+    """
     spark = table.sparkSession
     n = table.select([F.coalesce(F.sum(F.get("counts", F.lit(r))), F.lit(0)) for r in range(DISCOUNTED + 3)]).first()
     discount = discounts(dict(enumerate(n)))
@@ -229,35 +234,57 @@ def score_bigrams(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 word, at = (pairs & np.uint64(2 ** 20 - 1)).astype(np.int64), np.searchsorted(history, (pairs >> np.uint64(20)).astype(np.int64))
                 seen = discount[np.minimum(counts, DISCOUNTED + 1)] * counts / total[at]
                 logs = np.log10(np.where(counts > 0, seen, weight[at] * words.unigram[word]))
-                base = np.where(word == OTHER, 0, np.log10((words.counts[word] + 1) / (words.total + words.distinct + 1)))
-                known = (word != OTHER) & (words.counts[word] > 0)
                 doc = (tokens & np.uint64(2 ** 24 - 1)).astype(np.int64)
-                add = [np.bincount(doc, x[member], minlength=len(ids)) for x in (np.ones(len(pairs)), known, base, logs)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(a.astype(np.int64)) for a in add[:2]),
-                                                  *map(pa.array, add[2:])], names=["id", "n_tokens", "n_known", "base_score", "score"])
+                found, owner = np.unique(unsqueeze(ids).view(np.int64), return_inverse=True)
+                score = np.bincount(owner[doc], logs[member], minlength=len(found))
+                yield from blobs((part, pack(found[r], score[r])) for part, r in deal(found, blocks)).to_batches()
+
+    def add(group: pa.Table) -> pa.Table:
+        ids, scores = join_blobs(group, np.int64, np.float64)
+        found, owner = np.unique(ids, return_inverse=True)
+        return pa.table({"id": found, "score": np.bincount(owner, scores, minlength=len(found))})
 
-    return table.select("tokens", "train", "ids").mapInArrow(score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return table.select("tokens", "train", "ids").mapInArrow(score, "part bigint, data binary") \
+        .groupBy("part").applyInArrow(add, "id bigint, score double")
 
 
-def score_rare_words(docs: DataFrame, counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """What the words without a number add: their known ones, base score and share of their class."""
+def score_words(docs: DataFrame, counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``id, n_tokens, n_known, base_score, score``, the last being the rare words' share of their class.
+
+    A document has one row for its numbered words and its end, and may have one for all others.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        logs = np.log10((words.counts + 1) / (words.total + words.distinct + 1))
+        logs[OTHER] = 0
+        known = words.counts > 0
+        known[OTHER] = False
         for batch in slices(batches):
             keys, tokens, lengths = hashed_words(next(text_rows([batch]))[1])
-            rare = shared.value.numbers(keys)[tokens] == OTHER if len(tokens) else np.zeros(0, bool)
-            doc = np.repeat(np.arange(len(lengths)), lengths)[rare]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(keys[tokens[rare]])], names=["id", "word"])
-
+            word = words.numbers(keys)[tokens] if len(tokens) else tokens
+            doc = np.repeat(np.arange(len(lengths)), lengths)
+            rare = word == OTHER
+            cuts = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=len(lengths)))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(lengths + 1),
+                 pa.array((np.bincount(doc, known[word], minlength=len(lengths)) + known[END]).astype(np.int64)),
+                 pa.array(np.bincount(doc, logs[word], minlength=len(lengths)) + logs[END]),
+                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[tokens[rare]]))],
+                names=["id", "n_tokens", "n_known", "base_score", "rare"])
+
+    found = materialize(docs.select("id", "text").mapInArrow(
+        look_up, "id bigint, n_tokens bigint, n_known bigint, base_score double, rare array<bigint>"), "words")
     c, v = F.coalesce(F.col("count"), F.lit(0)), vocabulary
     taken = F.lit(1.0)
     for r in range(1, DISCOUNTED + 1):
         taken = F.when(c == r, float(v.rare_discounts[r])).otherwise(taken)
     share = F.when(c == 0, float(v.unseen)).otherwise(taken * c / (v.rare_total + 1))
-    return (docs.select("id", "text").mapInArrow(pick, "id bigint, word bigint").join(counted, "word", "left")
+    rare = (found.select("id", F.explode("rare").alias("word")).join(counted, "word", "left")
             .groupBy("id").agg(F.lit(0).cast("bigint").alias("n_tokens"), F.sum((c > 0).cast("bigint")).alias("n_known"),
                                F.sum(F.log10((c + 1) / (v.total + v.distinct + 1))).alias("base_score"), F.sum(F.log10(share)).alias("score")))
+    return rare.unionByName(found.select("id", "n_tokens", "n_known", "base_score", F.lit(0.0).alias("score")))
 
 
 def katz_scores(docs: DataFrame, train: Column, most: int = NUMBERED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -268,10 +295,10 @@ def katz_scores(docs: DataFrame, train: Column, most: int = NUMBERED, id_col: st
     empty text scores its end.  Ids are integers and identify documents: rows that share an id
     are summed, and those without one form a single row.  Other columns are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    docs = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     counted = materialize(count_words(docs), "word_counts")
     vocabulary = learn_vocabulary(counted, docs.where("train").count(), most)
     table = materialize(bigram_table(docs, vocabulary), "bigrams")
-    parts = score_bigrams(table, vocabulary).unionByName(score_rare_words(docs, counted, vocabulary))
+    parts = score_words(docs, counted, vocabulary).unionByName(score_bigrams(table, vocabulary), allowMissingColumns=True)
     return parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))) \
-        .select("id", "n_tokens", "n_known", F.lit(vocabulary.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+        .select(F.nullif("id", F.lit(NO_ID)).alias("id"), "n_tokens", "n_known", F.lit(vocabulary.total).cast("bigint").alias("train_tokens"), "base_score", "score")

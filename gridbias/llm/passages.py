@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import text_rows
+from gridbias.llm.common import MIX, blobs, deal, join_blobs, pack, text_rows
 from gridbias.session import materialize
 
 #: Bytes of an anchor.
 ANCHOR = 24
 #: Bytes of text handled together by one task, at about this size.
 CHUNK = 24_000_000
-MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for what lies outside a text; UTF-8 never holds it.
 OUTSIDE = 255
 
@@ -105,47 +104,6 @@ def equal_strings(rows: np.ndarray, length: int) -> np.ndarray:
     return found.reshape(len(rows), starts)
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of numbers, equal byte places side by side."""
-    head, body = [len(columns)], []
-    for column in columns:
-        column = np.ascontiguousarray(column)
-        raw = column.view(np.uint8).reshape(len(column), -1).T.tobytes() if len(column) else b""
-        body.append(pa.compress(raw, "zstd", asbytes=True) if raw else b"")
-        head += [len(column), len(raw), len(body[-1])]
-    return np.array(head, "<i8").tobytes() + b"".join(body)
-
-
-def unpack(data: bytes, *kinds) -> list[np.ndarray]:
-    head = np.frombuffer(data, "<i8", 1 + 3 * len(kinds))[1:].reshape(-1, 3)
-    at, columns = 8 * (1 + 3 * len(kinds)), []
-    for kind, (n, raw, size) in zip(kinds, head.tolist()):
-        planes = np.frombuffer(pa.decompress(data[at:at + size], raw, "zstd", asbytes=True) if raw else b"", np.uint8)
-        columns.append(np.ascontiguousarray(planes.reshape(-1, n).T).view(kind).ravel() if n else np.zeros(0, kind))
-        at += size
-    return columns
-
-
-def deal(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Rows of each part by ``keys``, in their order."""
-    place = (keys.astype(np.uint64) * MIX >> np.uint64(33)).astype(np.int64) % parts
-    order = np.argsort(place, kind="stable")
-    cuts = np.searchsorted(place[order], np.arange(parts + 1))
-    for part in np.flatnonzero(np.diff(cuts)).tolist():
-        yield part, order[cuts[part]:cuts[part + 1]]
-
-
-def blobs(rows: Iterable[tuple[int, bytes]]) -> pa.Table:
-    rows = list(rows)
-    return pa.table({"part": pa.array([r[0] for r in rows], pa.int64()), "data": pa.array([r[1] for r in rows], pa.binary())})
-
-
-def _join(table: pa.Table, *kinds) -> list[np.ndarray]:
-    """Columns of all blobs in a group, one after the other."""
-    parts = [unpack(d, *kinds) for d in table["data"].to_pylist()]
-    return [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, k) for k in kinds]
-
-
 def _texts(docs: pa.Table) -> dict[int, bytes]:
     """Text of each id; if several rows share one, the least text stands for it."""
     found: dict[int, bytes] = {}
@@ -171,7 +129,7 @@ def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
             yield from blobs(rows).to_batches()
 
     def share(group: pa.Table) -> pa.Table:
-        grams, owner, place = _join(group, np.uint64, np.int64, np.uint32)
+        grams, owner, place = join_blobs(group, np.uint64, np.int64, np.uint32)
         order = np.argsort(grams)
         grams, owner, place = grams[order], owner[order], place[order]
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -190,7 +148,7 @@ def cut_strings(docs: DataFrame, places: DataFrame, length: int, parts: int) ->
     reach = length - ANCHOR
 
     def cut(texts: pa.Table, group: pa.Table) -> pa.Table:
-        owner, place = _join(group, np.int64, np.uint32)
+        owner, place = join_blobs(group, np.int64, np.uint32)
         edge, found = bytes([OUTSIDE]) * reach, _texts(texts)
         order = np.argsort(owner, kind="stable")
         owner, place = owner[order], place[order].astype(np.int64)
@@ -227,7 +185,7 @@ def repeated_windows(strings: DataFrame, length: int, parts: int) -> DataFrame:
     size = length + reach
 
     def compare(group: pa.Table) -> pa.Table:
-        data, owner, place = _join(group, f"V{size}", np.int64, np.uint32)
+        data, owner, place = join_blobs(group, f"V{size}", np.int64, np.uint32)
         rows = np.frombuffer(data.tobytes(), np.uint8).reshape(-1, size)
         keys = gram_keys(rows, reach)
         # Equal rows are merged first: only the smallest id that holds them matters to the others.
@@ -297,7 +255,7 @@ def remove_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
     masks = materialize(repeated_windows(cut_strings(dealt, places, length, parts), length, parts), "repeated_windows")
 
     def strip(texts: pa.Table, group: pa.Table) -> pa.Table:
-        owner, place, mask = _join(group, np.int64, np.uint32, np.int64)
+        owner, place, mask = join_blobs(group, np.int64, np.uint32, np.int64)
         order = np.argsort(owner, kind="stable")
         owner, place, mask = owner[order], place[order].astype(np.int64), mask[order]
         taking_part, done, out = _texts(texts), set(), []

@@ -92,3 +92,9 @@ def test_empty_table_and_nothing_to_learn_from(spark):
     assert ngrams.katz_scores(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
     one = ngrams.katz_scores(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).first()
     assert one.n_tokens == 3 and one.train_tokens == 0 and one.n_known == 0 and one.score <= 0
+
+
+def test_rows_without_an_id_form_one(spark):
+    docs = spark.createDataFrame([(None, "a b"), (2 ** 60 + 1, "a"), (None, None)], "doc_id long, text string")
+    got = {r.id: r.n_tokens for r in ngrams.katz_scores(docs, F.lit(True)).collect()}
+    assert got == {None: 4, 2 ** 60 + 1: 2}
