@@ -45,6 +45,7 @@ def slices(batches: Iterable[pa.RecordBatch], most: int = 10_000_000) -> Iterato
         while begin < len(batch):
             end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + most, "right")))
             yield batch.slice(begin, end - begin)
+            pa.default_memory_pool().release_unused()  # workers live on, and so would what this slice took
             begin = end
 
 

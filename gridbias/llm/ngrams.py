@@ -31,7 +31,7 @@ END, OTHER = 0, 1
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Tokens that one block of the bigram table should hold.
-BLOCK = 1_500_000
+BLOCK = 1_000_000
 #: Stands for a missing id while documents are scored.
 NO_ID = -2 ** 63
 
@@ -261,7 +261,7 @@ def score_words(docs: DataFrame, counted: DataFrame, vocabulary: Vocabulary) ->
         logs[OTHER] = 0
         known = words.counts > 0
         known[OTHER] = False
-        for batch in slices(batches):
+        for batch in slices(batches, 3_000_000):
             keys, tokens, lengths = hashed_words(next(text_rows([batch]))[1])
             word = words.numbers(keys)[tokens] if len(tokens) else tokens
             doc = np.repeat(np.arange(len(lengths)), lengths)
