@@ -1,15 +1,16 @@
 """Katz backoff bigram model over a corpus too large for any one machine's tables.
 
-Word counts come first.  The most frequent words get numbers, which every task can hold; all
-others form one class, whose members share its probability by their own exact counts.  Each
-bigram is then one 64-bit number next to its document, so the tokens of the whole corpus can be
-grouped by history in compact sorted blocks.  These blocks are the bigram table: they hold the
-counts, and reading them back gives discounts, backoff weights and every document's score.
+Every word keeps its own bigrams, however many words there are.  The corpus is cut into slices of
+some megabytes of text.  A slice asks for the counts of its distinct words, then for the
+probabilities of its distinct bigrams, and gets them back in the order in which it asked.  Each
+question carries the slice's own training counts, which together make up the tables.  A word or
+bigram is thus sent once by a slice, not once by a document, so very common ones are no burden.
 
     P(w | h) = d(c) c(h, w) / (c(h) + 1)     if the training documents hold the bigram
              = backoff(h) P(w)               otherwise
 
 ``d`` is the Good-Turing discount, and ``backoff`` makes the probabilities after ``h`` sum to 1.
+One added count keeps a place for words that the training documents lack.
 """
 
 from __future__ import annotations
@@ -18,26 +19,29 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import blobs, deal, join_blobs, lower_words, pack, slices, text_rows
+from gridbias.llm.common import deal, lower_words, pack, slices, text_rows, unpack
 from gridbias.session import materialize
 
-#: Words with a number of their own, at most; 20 bits hold them, the end and the class of others.
-NUMBERED = 2 ** 20 - 2
-END, OTHER = 0, 1
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Tokens that one block of the bigram table should hold.
+#: Tokens that one block of the bigram table should stand for.
 BLOCK = 1_000_000
+#: Bytes of text in a slice, about.
+SLICE = 10_000_000
 #: Stands for a missing id while documents are scored.
 NO_ID = -2 ** 63
 
+ANSWERS = "slice bigint, part bigint, data binary"
+
 
 def word_hash(word: bytes) -> int:
-    """Signed 64-bit key of a word."""
+    """Signed 64-bit key of a word; the end of a document is the empty word."""
     return xxhash.xxh64_intdigest(word, 1) - 2 ** 63
 
 
@@ -68,226 +72,178 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return np.array([*found, 1.0])
 
 
-class Vocabulary:
-    """Numbers, training counts and probabilities of the frequent words, and totals of all words."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, ends: int, words: int, distinct: int, rare: dict[int, int]):
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.total = words + ends
-        self.distinct = distinct + bool(ends)
-        rest = words - int(counts.sum())
-        self.counts = np.concatenate([[ends, rest], counts[order]]).astype(np.float64)
-        # A numbered word never seen in training doesn't exist, so one added count keeps a place for unseen words.
-        self.unigram = (self.counts + (np.arange(len(self.counts)) == OTHER)) / (self.total + 1)
-        self.rare_total, self.rare_discounts = rest, discounts(rare)
-        kept = sum(self.rare_discounts[r] * r * n for r, n in rare.items() if r <= DISCOUNTED)
-        above = rest - sum(r * n for r, n in rare.items() if r <= DISCOUNTED)
-        self.unseen = 1 - (kept + above) / (rest + 1)
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        return np.where(self.keys[at] == keys, at + 2, OTHER) if len(self.keys) else np.full(len(keys), OTHER)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """``(word, count)`` over all training documents of ``(id, text, train)``, words being hashed keys."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            keys, tokens, _ = hashed_words(next(text_rows([batch]))[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(tokens, minlength=len(keys)))], names=["word", "count"])
+def gathered(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``least`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
-    return docs.where("train").select("id", "text").mapInArrow(count, "word bigint, count bigint") \
-        .groupBy("word").agg(F.sum("count").alias("count"))
 
+def rows(found: Iterable[tuple], *names: str) -> pa.Table:
+    """Table of numbers, the last column being packed data."""
+    found = list(found)
+    return pa.table({n: pa.array([r[k] for r in found], pa.binary() if n == names[-1] else pa.int64()) for k, n in enumerate(names)})
 
-def learn_vocabulary(counted: DataFrame, ends: int, most: int = NUMBERED) -> Vocabulary:
-    """Number the words above the lowest count that at most ``most`` words reach."""
-    histogram = {r["count"]: r["n"] for r in counted.groupBy("count").agg(F.count("*").alias("n")).toLocalIterator()}
-    least, taken = max(histogram, default=0) + 1, 0
-    for count in sorted(histogram, reverse=True):
-        if taken + histogram[count] > most:
-            break
-        least, taken = count, taken + histogram[count]
-    frequent = counted.where(F.col("count") >= least).toArrow()
-    return Vocabulary(frequent["word"].to_numpy(), frequent["count"].to_numpy(), ends, sum(c * n for c, n in histogram.items()),
-                      sum(histogram.values()), {c: n for c, n in histogram.items() if c < least})
 
+def read_slices(docs: DataFrame) -> DataFrame:
+    """``slice, n_tokens, docs, words, keys`` of ``(id, text, train)``.
 
-def squeeze(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, best if ascending: differences, with equal byte places side by side."""
-    steps = np.diff(numbers.astype("<u8"), prepend=np.uint64(0))
-    return np.array([len(numbers)], "<u8").tobytes() + pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
+    ``docs`` packs ids, training marks and token counts, ``words`` the word of each token as a
+    place in ``keys``, and ``keys`` the distinct words and their training counts.
+    """
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in slices(gathered(batches, SLICE), SLICE):
+            ids, train = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(zero_copy_only=False)
+            if not len(ids):
+                continue
+            keys, words, lengths = hashed_words(next(text_rows([batch]))[1])
+            words = np.insert(words, np.cumsum(lengths), len(keys))
+            keys, lengths = np.append(keys, word_hash(b"")), lengths + 1
+            trained = np.bincount(words[np.repeat(train, lengths)], minlength=len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([len(words)]), pa.array([pack(ids, train.astype(np.uint8), lengths)], pa.binary()),
+                 pa.array([pack(words.astype(np.uint32))], pa.binary()), pa.array([pack(keys, trained)], pa.binary())],
+                names=["slice", "n_tokens", "docs", "words", "keys"])
+            number += 1
 
-def unsqueeze(data: bytes) -> np.ndarray:
-    n = int(np.frombuffer(data, "<u8", 1)[0])
-    planes = np.frombuffer(pa.decompress(data[8:], n * 8, "zstd", asbytes=True), np.uint8).reshape(8, n)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    return docs.select("id", "text", "train").mapInArrow(read, "slice bigint, n_tokens bigint, docs binary, words binary, keys binary")
 
 
-def bigram_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Blocks of all tokens by history: ``block, ids, train, tokens``.
+def count_words(stored: DataFrame, parts: int, frequent: float) -> DataFrame:
+    """Number and training count of each slice's words, in the order of ``deal``.
 
-    A token is ``history << 44 | word << 24 | document``, the document being a place in ``ids``.
-    Histories that would fill much of a block are dealt out by word to several.
+    The first answer of a part also has the part's sum of counts, its number of words in the
+    training documents, and the numbers of those with a count above ``frequent``.
     """
-    blocks = max(1, -(-vocabulary.total // BLOCK))
-    parts = np.maximum(1, np.ceil(vocabulary.counts * 4 * blocks / max(vocabulary.total, 1))).astype(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, parts))  # both bounded by NUMBERED
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, split = shared.value
-        for batch in slices(batches):
-            ids, train = batch.column(0).to_numpy(zero_copy_only=False), batch.column("train").to_numpy(zero_copy_only=False)
-            keys, tokens, lengths = hashed_words(next(text_rows([batch]))[1])
-            if not len(ids):
-                continue
-            word = np.insert(words.numbers(keys)[tokens] if len(tokens) else tokens, np.cumsum(lengths), END)
-            history = np.concatenate([[END], word[:-1]])
-            doc = np.repeat(np.arange(len(ids)), lengths + 1)
-            place = (history * 7919 + word % split[history] * 104729) % blocks
-            order = np.argsort(place, kind="stable")
-            cuts = np.searchsorted(place[order], np.arange(blocks + 1))
-            for block in np.flatnonzero(np.diff(cuts)):
-                rows = order[cuts[block]:cuts[block + 1]]
-                present, local = np.unique(doc[rows], return_inverse=True)
-                packed = np.sort((history[rows] << 44 | word[rows] << 24 | local).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(block)]), pa.array([squeeze(ids[present])], pa.binary()),
-                     pa.array([train[present].tolist()], pa.list_(pa.bool_())), pa.array([squeeze(packed)], pa.binary())],
-                    names=["block", "ids", "train", "tokens"])
-
-    def gather(parts: pa.Table) -> pa.Table:
-        rows, ids, train, first = [], [], [], 0
-        for doc_ids, trained, data in zip(parts["ids"].to_pylist(), parts["train"].to_pylist(), parts["tokens"].to_pylist()):
-            rows.append(unsqueeze(data) + np.uint64(first))
-            ids.append(unsqueeze(doc_ids))
-            train += trained
-            first += len(trained)
-        tokens = np.sort(np.concatenate(rows))
-        number = pair_counts(tokens, np.array(train))[2]
-        frequency = np.bincount(np.minimum(number, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        return pa.table({"ids": pa.array([squeeze(np.concatenate(ids))], pa.binary()), "train": pa.array([train], pa.list_(pa.bool_())),
-                         "tokens": pa.array([squeeze(tokens)], pa.binary()), "counts": pa.array([frequency.tolist()], pa.list_(pa.int64()))})
-
-    return docs.select("id", "text", "train").mapInArrow(spread, "block bigint, ids binary, train array<boolean>, tokens binary") \
-        .groupBy("block").applyInArrow(gather, "ids binary, train array<boolean>, tokens binary, counts array<bigint>")
-
-
-def pair_counts(tokens: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct bigrams of sorted tokens, the bigram of each token, and training counts."""
-    pair = tokens >> np.uint64(24)
-    new = np.concatenate([[True], pair[1:] != pair[:-1]])
-    member = np.cumsum(new) - 1
-    trained = train[(tokens & np.uint64(2 ** 24 - 1)).astype(np.int64)]
-    return pair[new], member, np.bincount(member, trained, minlength=int(new.sum())).astype(np.int64)
-
-
-def history_sums(pairs: np.ndarray, counts: np.ndarray, words: Vocabulary, discount: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each history: its number, the discounted mass of its bigrams, and their words' own mass."""
-    history, member = np.unique(pairs >> np.uint64(20), return_inverse=True)
-    word = (pairs & np.uint64(2 ** 20 - 1)).astype(np.int64)
-    mass = discount[np.minimum(counts, DISCOUNTED + 1)] * counts
-    return (history.astype(np.int64), np.bincount(member, mass, minlength=len(history)),
-            np.bincount(member, words.unigram[word] * (counts > 0), minlength=len(history)))
-
-
-def score_bigrams(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(id, score)``: log10 probability of each document's words and class of rare words.
-
-    What the blocks add to a document's score travels in packed columns, by part of the ids.
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                keys, trained = unpack(data, np.int64, np.int64)
+                yield from rows(((number, part, pack(keys[r], trained[r])) for part, r in deal(keys, parts)), "slice", "part", "data").to_batches()
+
+    def answer(group: pa.Table) -> pa.Table:
+        asked = [unpack(d, np.int64, np.int64) for d in group["data"].to_pylist()]
+        words, member = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
+        counts = np.bincount(member, np.concatenate([a[1] for a in asked]), minlength=len(words)).astype(np.int64)
+        part = group["part"][0].as_py()
+        number = np.empty(len(words), np.int64)
+        number[np.argsort(-counts, kind="stable")] = np.arange(len(words)) * parts + part  # common words get small numbers, which pack well
+        cuts = np.cumsum([0, *(len(a[0]) for a in asked)])
+        found = rows(((s, part, pack(number[member[a:b]], counts[member[a:b]])) for s, a, b in zip(group["slice"].to_pylist(), cuts, cuts[1:])),
+                     "slice", "part", "data")
+        rest = [None] * (len(found) - 1)
+        return found.append_column("total", pa.array([int(counts.sum()), *rest], pa.int64())) \
+            .append_column("distinct", pa.array([int((counts > 0).sum()), *rest], pa.int64())) \
+            .append_column("frequent", pa.array([number[counts > frequent].tolist(), *rest], pa.list_(pa.int64())))
+
+    return stored.select("slice", "keys").mapInArrow(ask, ANSWERS).groupBy("part") \
+        .applyInArrow(answer, f"{ANSWERS}, total bigint, distinct bigint, frequent array<bigint>")
+
+
+def in_order(answers: pa.Table, *kinds) -> list[np.ndarray]:
+    """Columns of the answers to one slice, by part."""
+    order = np.argsort(answers["part"].to_numpy())
+    parts = [unpack(d, *kinds) for d in answers["data"].take(pa.array(order)).to_pylist()]
+    return [np.concatenate(c) for c in zip(*parts)]
+
+
+class Slice:
+    """Words and distinct bigrams of a slice, from its stored row and the answers about its words."""
+
+    def __init__(self, row: pa.Table, answers: pa.Table, parts: int, blocks: int, frequent: float):
+        self.ids, train, self.lengths = unpack(row["docs"][0].as_py(), np.int64, np.uint8, np.int64)
+        self.words = unpack(row["words"][0].as_py(), np.uint32)[0].astype(np.int64)
+        keys = unpack(row["keys"][0].as_py(), np.int64, np.int64)[0]
+        order = np.concatenate([r for _, r in deal(keys, parts)])
+        self.numbers, self.counts = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        self.numbers[order], self.counts[order] = in_order(answers, np.int64, np.int64)
+        # Every document ends with the empty word, which also stands before its first one.
+        pairs, self.member = np.unique(np.roll(self.words, 1) * len(keys) + self.words, return_inverse=True)
+        self.history, self.word = np.divmod(pairs, len(keys))
+        self.trained = np.bincount(self.member[np.repeat(train > 0, self.lengths)], minlength=len(pairs))
+        # The bigrams of a frequent history are dealt out by word to several blocks.
+        split = np.where(self.counts > frequent, np.ceil(self.counts / frequent), 1).astype(np.int64)[self.history]
+        self.dealt = list(deal(self.numbers[self.history] * 1_000_003 + self.numbers[self.word] % split, blocks))
+
+
+def bigram_table(asked: DataFrame) -> DataFrame:
+    """Blocks of distinct bigrams by history, with the place of each bigram that a slice asked for.
+
+    ``pairs`` packs the history's number, the bigram's training count and the word's.
     """
-    spark = table.sparkSession
+    def gather(group: pa.Table) -> pa.Table:
+        parts = [unpack(d, *[np.int64] * 4) for d in group["data"].to_pylist()]
+        history, word, own, trained = (np.concatenate(c) for c in zip(*parts))
+        order = np.lexsort((word, history))
+        history, word = history[order], word[order]
+        new = np.concatenate([[True], (history[1:] != history[:-1]) | (word[1:] != word[:-1])])
+        member = np.empty(len(order), np.int64)
+        member[order] = np.cumsum(new) - 1
+        counts = np.bincount(member, trained, minlength=int(new.sum())).astype(np.int64)
+        frequency = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+        return pa.table({"part": group["part"][:1], "slices": pa.array([group["slice"].to_pylist()], pa.list_(pa.int64())),
+                         "sizes": pa.array([[len(p[0]) for p in parts]], pa.list_(pa.int64())),
+                         "pairs": pa.array([pack(history[new], counts, own[order][new])], pa.binary()),
+                         "members": pa.array([pack(member.astype(np.uint32))], pa.binary()),
+                         "counts": pa.array([frequency.tolist()], pa.list_(pa.int64()))})
+
+    return asked.groupBy("part").applyInArrow(
+        gather, "part bigint, slices array<bigint>, sizes array<bigint>, pairs binary, members binary, counts array<bigint>")
+
+
+def history_sums(history: np.ndarray, counts: np.ndarray, own: np.ndarray, discount: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Histories, each pair's place among them, and per history: its count, the count that discounts take, and its words' own counts."""
+    found, member = np.unique(history, return_inverse=True)
+    taken = (1 - discount[np.minimum(counts, DISCOUNTED + 1)]) * counts
+    return found, member, *(np.bincount(member, x, minlength=len(found)) for x in (counts, taken, own * (counts > 0)))
+
+
+def score_bigrams(table: DataFrame, total: int, frequent: np.ndarray) -> DataFrame:
+    """Log10 probabilities of the bigrams that each slice asked for, as packed distinct values and places among them."""
     n = table.select([F.coalesce(F.sum(F.get("counts", F.lit(r))), F.lit(0)) for r in range(DISCOUNTED + 3)]).first()
     discount = discounts(dict(enumerate(n)))
-    blocks = max(1, -(-vocabulary.total // BLOCK))
-    divided = vocabulary.counts * 4 * blocks > max(vocabulary.total, 1)  # histories in several blocks, at most 4 * blocks
-    shared = spark.sparkContext.broadcast((vocabulary, divided))
 
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, several = shared.value
         for batch in batches:
-            for data, train in zip(batch.column("tokens").to_pylist(), batch.column("train").to_pylist()):
-                pairs, _, counts = pair_counts(unsqueeze(data), np.array(train))
-                history, mass, own = history_sums(pairs, counts, words, discount)
-                far = several[history]
-                yield pa.RecordBatch.from_arrays([pa.array(x[far]) for x in (history, mass, own)], names=["history", "mass", "own"])
+            for data in batch.column(0).to_pylist():
+                found, _, *sums = history_sums(*unpack(data, *[np.int64] * 3), discount)
+                far = np.isin(found, frequent)
+                yield pa.RecordBatch.from_arrays([pa.array(x[far]) for x in (found, *sums)], names=["history", "count", "taken", "own"])
 
-    sums = table.select("tokens", "train").mapInArrow(partial, "history bigint, mass double, own double") \
-        .groupBy("history").agg(F.sum("mass"), F.sum("own")).collect() if divided.any() else []
-    whole = spark.sparkContext.broadcast({r[0]: (r[1], r[2]) for r in sums})
+    sums = table.select("pairs").mapInArrow(partial, "history bigint, count double, taken double, own double") \
+        .groupBy("history").agg(F.sum("count"), F.sum("taken"), F.sum("own")).collect() if len(frequent) else []
+    whole = table.sparkSession.sparkContext.broadcast({r[0]: r[1:] for r in sums})  # at most four histories a block
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value[0]
         for batch in batches:
-            for data, train, ids in zip(batch.column("tokens").to_pylist(), batch.column("train").to_pylist(), batch.column("ids").to_pylist()):
-                tokens = unsqueeze(data)
-                pairs, member, counts = pair_counts(tokens, np.array(train))
-                history, mass, own = history_sums(pairs, counts, words, discount)
-                for i in np.flatnonzero(shared.value[1][history]):
-                    mass[i], own[i] = whole.value[int(history[i])]
-                # A history that every word has followed has nothing to back off to, and its bigrams share all.
-                total, closed = words.counts[history] + 1, own > 1 - 1e-12
-                weight = np.where(closed, 0, (1 - mass / total) / np.where(closed, 1, 1 - own))
-                total = np.where(closed, mass, total)
-                word, at = (pairs & np.uint64(2 ** 20 - 1)).astype(np.int64), np.searchsorted(history, (pairs >> np.uint64(20)).astype(np.int64))
-                seen = discount[np.minimum(counts, DISCOUNTED + 1)] * counts / total[at]
-                logs = np.log10(np.where(counts > 0, seen, weight[at] * words.unigram[word]))
-                doc = (tokens & np.uint64(2 ** 24 - 1)).astype(np.int64)
-                found, owner = np.unique(unsqueeze(ids).view(np.int64), return_inverse=True)
-                score = np.bincount(owner[doc], logs[member], minlength=len(found))
-                yield from blobs((part, pack(found[r], score[r])) for part, r in deal(found, blocks)).to_batches()
-
-    def add(group: pa.Table) -> pa.Table:
-        ids, scores = join_blobs(group, np.int64, np.float64)
-        found, owner = np.unique(ids, return_inverse=True)
-        return pa.table({"id": found, "score": np.bincount(owner, scores, minlength=len(found))})
-
-    return table.select("tokens", "train", "ids").mapInArrow(score, "part bigint, data binary") \
-        .groupBy("part").applyInArrow(add, "id bigint, score double")
-
-
-def score_words(docs: DataFrame, counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``id, n_tokens, n_known, base_score, score``, the last being the rare words' share of their class.
-
-    A document has one row for its numbered words and its end, and may have one for all others.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        logs = np.log10((words.counts + 1) / (words.total + words.distinct + 1))
-        logs[OTHER] = 0
-        known = words.counts > 0
-        known[OTHER] = False
-        for batch in slices(batches, 3_000_000):
-            keys, tokens, lengths = hashed_words(next(text_rows([batch]))[1])
-            word = words.numbers(keys)[tokens] if len(tokens) else tokens
-            doc = np.repeat(np.arange(len(lengths)), lengths)
-            rare = word == OTHER
-            cuts = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=len(lengths)))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths + 1),
-                 pa.array((np.bincount(doc, known[word], minlength=len(lengths)) + known[END]).astype(np.int64)),
-                 pa.array(np.bincount(doc, logs[word], minlength=len(lengths)) + logs[END]),
-                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[tokens[rare]]))],
-                names=["id", "n_tokens", "n_known", "base_score", "rare"])
-
-    found = materialize(docs.select("id", "text").mapInArrow(
-        look_up, "id bigint, n_tokens bigint, n_known bigint, base_score double, rare array<bigint>"), "words")
-    c, v = F.coalesce(F.col("count"), F.lit(0)), vocabulary
-    taken = F.lit(1.0)
-    for r in range(1, DISCOUNTED + 1):
-        taken = F.when(c == r, float(v.rare_discounts[r])).otherwise(taken)
-    share = F.when(c == 0, float(v.unseen)).otherwise(taken * c / (v.rare_total + 1))
-    rare = (found.select("id", F.explode("rare").alias("word")).join(counted, "word", "left")
-            .groupBy("id").agg(F.lit(0).cast("bigint").alias("n_tokens"), F.sum((c > 0).cast("bigint")).alias("n_known"),
-                               F.sum(F.log10((c + 1) / (v.total + v.distinct + 1))).alias("base_score"), F.sum(F.log10(share)).alias("score")))
-    return rare.unionByName(found.select("id", "n_tokens", "n_known", "base_score", F.lit(0.0).alias("score")))
-
-
-def katz_scores(docs: DataFrame, train: Column, most: int = NUMBERED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            for row in batch.to_pylist():
+                history, counts, own = unpack(row["pairs"], *[np.int64] * 3)
+                found, at, count, taken, follow = history_sums(history, counts, own, discount)
+                for i in np.flatnonzero(np.isin(found, frequent)):
+                    count[i], taken[i], follow[i] = whole.value[int(found[i])]
+                seen = discount[np.minimum(counts, DISCOUNTED + 1)] * counts
+                backed = (1 + taken[at]) * np.maximum(own, 1) / (total + 1 - follow[at])
+                logs = np.log10(np.where(counts > 0, seen, backed) / (count[at] + 1))
+                value, code = np.unique(logs, return_inverse=True)
+                code = code[unpack(row["members"], np.uint32)[0]]
+                cuts = np.cumsum([0, *row["sizes"]])
+                answers = []
+                for number, a, b in zip(row["slices"], cuts, cuts[1:]):
+                    used, place = np.unique(code[a:b], return_inverse=True)
+                    answers.append((number, row["part"], pack(value[used], place.astype(np.uint32))))
+                yield from rows(answers, "slice", "part", "data").to_batches()
+
+    return table.select("part", "slices", "sizes", "pairs", "members").mapInArrow(score, ANSWERS)
+
+
+def katz_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text under a model of the documents where ``train`` holds.
 
     Returns ``id, n_tokens, n_known, train_tokens, base_score, score``; ``base_score`` is the
@@ -296,9 +252,41 @@ def katz_scores(docs: DataFrame, train: Column, most: int = NUMBERED, id_col: st
     are summed, and those without one form a single row.  Other columns are ignored.
     """
     docs = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    counted = materialize(count_words(docs), "word_counts")
-    vocabulary = learn_vocabulary(counted, docs.where("train").count(), most)
-    table = materialize(bigram_table(docs, vocabulary), "bigrams")
-    parts = score_words(docs, counted, vocabulary).unionByName(score_bigrams(table, vocabulary), allowMissingColumns=True)
-    return parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))) \
-        .select(F.nullif("id", F.lit(NO_ID)).alias("id"), "n_tokens", "n_known", F.lit(vocabulary.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+    stored = materialize(read_slices(docs), "slices")
+    tokens = stored.agg(F.sum("n_tokens")).first()[0] or 0
+    blocks = tokens // BLOCK + 1
+    parts, many = blocks // 8 + 1, max(1.0, tokens / (4 * blocks))
+    counted = materialize(count_words(stored, parts, many), "word_counts")
+    total, distinct = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    frequent = np.array([r[0] for r in counted.select(F.explode("frequent")).collect()], np.int64)  # at most four a block
+
+    def ask(row: pa.Table, answers: pa.Table) -> pa.Table:
+        s = Slice(row, answers, parts, blocks, many)
+        columns = s.numbers[s.history], s.numbers[s.word], s.counts[s.word], s.trained
+        return rows(((row["slice"][0].as_py(), part, pack(*(c[r] for c in columns))) for part, r in s.dealt), "slice", "part", "data")
+
+    words = counted.select("slice", "part", "data")
+    asked = stored.groupBy("slice").cogroup(words.groupBy("slice")).applyInArrow(ask, ANSWERS)
+    table = materialize(bigram_table(asked), "bigrams")
+
+    def add(row: pa.Table, answers: pa.Table) -> pa.Table:
+        about_words = pc.less(answers["part"], 0)
+        own = answers.filter(about_words)
+        own = own.set_column(1, "part", pc.bit_wise_not(own["part"]))
+        s = Slice(row, own, parts, blocks, many)
+        found = answers.filter(pc.invert(about_words)).sort_by("part")
+        logs = np.empty(len(s.history))
+        for (_, r), data in zip(s.dealt, found["data"].to_pylist(), strict=True):
+            value, place = unpack(data, np.float64, np.uint32)
+            logs[r] = value[place]
+        first = np.cumsum(s.lengths) - s.lengths
+        base = np.log10((s.counts + 1) / (total + distinct + 1))
+        return pa.table({"id": s.ids, "n_tokens": s.lengths, "n_known": np.add.reduceat((s.counts > 0).astype(np.int64)[s.words], first),
+                         "base_score": np.add.reduceat(base[s.words], first), "score": np.add.reduceat(logs[s.member], first)})
+
+    # Answers about words have the complements of their parts here, to tell them from those about bigrams.
+    answers = words.withColumn("part", F.bitwise_not("part")).unionByName(score_bigrams(table, total, frequent))
+    scored = stored.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        add, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))) \
+        .select(F.nullif("id", F.lit(NO_ID)).alias("id"), "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -19,60 +19,42 @@ def tokens(text):
 
 
 class Plain:
-    """Katz backoff over a word list with one class for all other words."""
+    """Katz backoff over all words of some texts, with one place for unseen words."""
 
-    def __init__(self, texts, frequent):
+    def __init__(self, texts):
         self.words = Counter(t for x in texts for t in tokens(x))
-        self.total, self.frequent = sum(self.words.values()), {*frequent, None}
-        self.rare = {w: c for w, c in self.words.items() if w not in self.frequent}
+        self.total = sum(self.words.values())
         self.pairs = Counter()
         for x in texts:
-            row = [self.name(t) for t in tokens(x)]
-            self.pairs.update(zip([None, *row], row))
+            self.pairs.update(zip([None, *tokens(x)], tokens(x)))
         self.discount = ngrams.discounts(Counter(self.pairs.values()))
-        self.rare_discount = ngrams.discounts(Counter(self.rare.values()))
-        self.classes = {*self.frequent, "*"} & {*map(self.name, self.words), "*", None}
-
-    def name(self, word):
-        return word if word in self.frequent else "*"
-
-    def own(self, name):
-        return (sum(self.rare.values()) + 1 if name == "*" else self.words[name]) / (self.total + 1)
-
-    def within(self, word):
-        if word in self.frequent:
-            return 1.0
-        total = sum(self.rare.values()) + 1
-        share = {w: self.rare_discount[min(c, 6)] * c / total for w, c in self.rare.items()}
-        return share.get(word, 1 - sum(share.values()))
-
-    def after(self, history, name):
-        total = 1 + (sum(self.rare.values()) if history == "*" else self.words[history])
-        mass = {w: self.discount[min(c, 6)] * c for (h, w), c in self.pairs.items() if h == history}
-        if sum(map(self.own, mass)) > 1 - 1e-12:  # every word was seen here, so there is nothing to back off to
-            total = sum(mass.values())
-        seen = {w: m / total for w, m in mass.items()}
-        return seen.get(name, (1 - sum(seen.values())) / max(1e-300, 1 - sum(map(self.own, seen))) * self.own(name))
+        self.classes = {*self.words, "*"}
+
+    def own(self, word):
+        return (self.words[word] or 1) / (self.total + 1)
+
+    def after(self, history, word):
+        total = 1 + self.words[history]
+        seen = {w: self.discount[min(c, 6)] * c / total for (h, w), c in self.pairs.items() if h == history}
+        return seen.get(word, (1 - sum(seen.values())) / (1 - sum(map(self.own, seen))) * self.own(word))
 
     def score(self, text):
         row = tokens(text)
-        names = [self.name(w) for w in row]
-        return sum(math.log10(self.after(h, n) * self.within(w)) for h, n, w in zip([None, *names], names, row))
+        return sum(math.log10(self.after(h, w)) for h, w in zip([None, *row], row))
 
 
-@pytest.mark.parametrize("most, block", [(1000, 10 ** 6), (6, 10 ** 6), (6, 50)])
-def test_scores_equal_the_written_out_model(spark, monkeypatch, most, block):
+@pytest.mark.parametrize("block, size", [(10 ** 6, 10 ** 7), (10 ** 6, 300), (50, 300)])
+def test_scores_equal_the_written_out_model(spark, monkeypatch, block, size):
     monkeypatch.setattr(ngrams, "BLOCK", block)
+    monkeypatch.setattr(ngrams, "SLICE", size)
     rng = random.Random(2)
     # Made-up texts over a small vocabulary with a long tail, and odd ones.
     words = ["the", "The", "of", "a", "é", *(f"w{i}" for i in range(60))]
     texts = [None, "", " \t", "A\x0bB", *(" ".join(rng.choices(words, [30, 9, 20, 9, 9] + [1] * 60, k=rng.randint(1, 30))) for _ in range(80))]
     train = [i for i in range(len(texts)) if i % 5]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string").repartition(3)
-    got = {r.id: r for r in ngrams.katz_scores(docs, F.col("doc_id") % 5 != 0, most).collect()}
-    counts = Counter(w for i in train for w in tokens(texts[i])[:-1])
-    least = min(c for c in {*counts.values(), 10 ** 9} if sum(n >= c for n in counts.values()) <= most)
-    plain = Plain([texts[i] for i in train], {w for w, c in counts.items() if c >= least})
+    got = {r.id: r for r in ngrams.katz_scores(docs, F.col("doc_id") % 5 != 0).collect()}
+    plain = Plain([texts[i] for i in train])
     for history in plain.classes:
         assert math.isclose(sum(plain.after(history, w) for w in plain.classes), 1)
     total, distinct = plain.total, len(plain.words)
@@ -83,6 +65,17 @@ def test_scores_equal_the_written_out_model(spark, monkeypatch, most, block):
         assert math.isclose(r.score, plain.score(text), rel_tol=1e-9), text
 
 
+def test_rare_words_keep_their_bigrams_in_a_large_vocabulary(spark):
+    # Made-up words, more than a million of them, each seen once.
+    texts = [" ".join(f"w{i}" for i in range(begin, begin + 11_000)) for begin in range(0, 1_100_000, 11_000)]
+    asked = ["w5 w6", "w6 w5"]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string").repartition(4)
+    got = {r.id: r.score for r in ngrams.katz_scores(docs, F.col("doc_id") < len(texts)).collect()}
+    plain = Plain(texts)
+    for i, text in enumerate(asked, len(texts)):
+        assert math.isclose(got[i], plain.score(text), rel_tol=1e-9)
+
+
 def test_held_out_texts_are_more_probable_than_by_words_alone(spark):
     rows = queries.language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
