@@ -91,3 +91,11 @@ def test_rows_without_an_id_form_one(spark):
     docs = spark.createDataFrame([(None, "a b"), (2 ** 60 + 1, "a"), (None, None)], "doc_id long, text string")
     got = {r.id: r.n_tokens for r in ngrams.katz_scores(docs, F.lit(True)).collect()}
     assert got == {None: 4, 2 ** 60 + 1: 2}
+
+
+def test_a_bigram_of_all_documents_is_sent_once_a_slice(spark, monkeypatch):
+    tables, score = [], ngrams.score_bigrams
+    monkeypatch.setattr(ngrams, "score_bigrams", lambda table, *rest: tables.append(table) or score(table, *rest))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text")).coalesce(1)
+    assert ngrams.katz_scores(docs, F.lit(True)).count() == 5000
+    assert sum(sum(r.sizes) for r in tables[0].select("sizes").collect()) == 3
