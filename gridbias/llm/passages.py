@@ -10,7 +10,9 @@ came from.  No suffix is ever compared with another.
 
 Only strings that can have a partner take part.  Every window of ``length`` bytes holds a shorter
 string whose hash is the least in it, its anchor.  Equal windows have equal anchors, so an anchor
-met in one document alone rules its windows out, and the others are grouped by anchor.
+met in one document alone rules its windows out, and the others are grouped by anchor.  Texts are
+handled in parts, and a part sends equal strings once, so a passage that very many documents share
+is no burden to the group of its anchors.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridbias.llm.common import MIX, blobs, deal, join_blobs, pack, text_rows
-from gridbias.session import materialize
+from gridbias.llm.common import MIX, blobs, deal, pack, unpack
 
 #: Bytes of an anchor.
 ANCHOR = 24
@@ -32,6 +34,10 @@ ANCHOR = 24
 CHUNK = 24_000_000
 #: Stands for what lies outside a text; UTF-8 never holds it.
 OUTSIDE = 255
+#: Strings around an anchor that occurs more often than this are dealt out by their neighbouring bytes too.
+OFTEN = 10_000
+
+ANSWERS = "part bigint, source bigint, data binary"
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -114,58 +120,97 @@ def _texts(docs: pa.Table) -> dict[int, bytes]:
     return found
 
 
+def in_order(answers: pa.Table, order: list[np.ndarray], kind) -> np.ndarray:
+    """Answers of all parts, each put where its question stood."""
+    found = np.zeros(sum(map(len, order)), kind)
+    for r, data in zip(order, answers.sort_by("source")["data"].to_pylist(), strict=True):
+        found[r] = unpack(data, kind)[0]
+    return found
+
+
+def blobs_from(source: int, found: Iterable[tuple[int, bytes]]) -> pa.Table:
+    table = blobs(found)
+    return table.add_column(1, "source", pa.array([source] * len(table), pa.int64()))
+
+
+class Chunk:
+    """Anchors of the texts in one part, in an order that every step finds again."""
+
+    def __init__(self, docs: pa.Table, length: int, parts: int):
+        self.texts, self.length, self.reach = _texts(docs), length, length - ANCHOR
+        self.ids = np.array(sorted(self.texts), np.int64)
+        grams, self.owner, self.place = anchors([self.texts[i] for i in self.ids.tolist()], length)
+        grams >>= np.uint64(24)
+        order = np.argsort(grams, kind="stable")
+        new = np.concatenate([[True], grams[order[1:]] != grams[order[:-1]]])[:len(order)]
+        self.gram = np.empty(len(order), np.int64)
+        self.gram[order] = np.cumsum(new) - 1
+        first = np.flatnonzero(new)
+        self.grams, self.number = grams[order[first]], np.diff(np.append(first, len(order)))
+        # Texts come one after the other, so the first and last place of an anchor tell if it is in several.
+        self.several = self.owner[order[first]] != self.owner[order[first + self.number - 1]]
+        self.dealt = list(deal(self.grams, parts))
+
+    def cut(self, levels: pa.Table, parts: int) -> None:
+        """Keep the shared anchors, and merge equal strings around them: the smallest id stands for all."""
+        level = in_order(levels, [r for _, r in self.dealt], np.uint8)[self.gram]
+        kept = level > 0
+        self.owner, self.place, level = self.owner[kept], self.place[kept], level[kept]
+        edge = bytes([OUTSIDE]) * self.reach
+        cuts = np.searchsorted(self.owner, np.arange(len(self.ids) + 1))
+        rows = np.empty((len(self.owner), self.length + self.reach), np.uint8)
+        for n in np.flatnonzero(np.diff(cuts)):
+            data = np.frombuffer(edge + self.texts[int(self.ids[n])] + edge, np.uint8)
+            rows[cuts[n]:cuts[n + 1]] = np.lib.stride_tricks.sliding_window_view(data, rows.shape[1])[self.place[cuts[n]:cuts[n + 1]]]
+        self.first, self.member = merge_equal(rows, self.owner, gram_keys(rows, self.reach))
+        rows, often = rows[self.first], np.flatnonzero(level[self.first] > 1)
+        self.sent = np.concatenate([np.flatnonzero(level[self.first] == 1), often, often])
+        self.side = np.repeat(np.arange(3, dtype=np.uint8), [len(self.sent) - 2 * len(often), len(often), len(often)])
+        self.rows = rows[self.sent]
+        self.dealt = list(deal(string_keys(self.rows, self.reach, self.side), parts))
+
+    def repeated(self, masks: pa.Table) -> np.ndarray:
+        """For each place of a shared anchor, the window starts that a smaller id holds too."""
+        answer, mask = in_order(masks, [r for _, r in self.dealt], np.int64), np.zeros(len(self.first), np.int64)
+        for side in range(3):
+            mask[self.sent[self.side == side]] |= answer[self.side == side]
+        # Where a smaller id of this part has the whole string, every window inside the text is repeated.
+        size = np.array([len(self.texts[i]) for i in self.ids.tolist()], np.int64)[self.owner]
+        before, after = np.maximum(0, self.reach - self.place), np.maximum(0, self.place + self.length - size)
+        one = np.int64(1)
+        inside = ((one << (self.reach - after + 1)) - one) & ~((one << before) - one)
+        return np.where(self.owner > self.owner[self.first][self.member], inside, mask[self.member])
+
+
 def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """Places ``(id, place)`` of anchors that occur in at least two documents, by part of the ids."""
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = next(text_rows([batch]))
-            keep = [n for n, i in enumerate(ids) if i is not None]
-            grams, owner, place = anchors([texts[n].encode() for n in keep], length)
-            owner = np.array([ids[n] for n in keep], np.int64)[owner] if keep else owner
-            order = np.argsort(grams)
-            grams, owner, place = grams[order], owner[order], place[order]
-            rows = ((part, pack((grams[r] >> np.uint64(24)).astype("<u8"), owner[r], place[r].astype(np.uint32)))
-                    for part, r in deal(grams >> np.uint64(24), parts))
-            yield from blobs(rows).to_batches()
+    """Tell each part which of its anchors occur in several documents (1), and which very often (2)."""
+    def find(texts: pa.Table) -> pa.Table:
+        chunk = Chunk(texts, length, parts)
+        number = np.where(chunk.several, chunk.number, 0).astype(np.uint32)
+        return blobs_from(texts["part"][0].as_py(), ((part, pack(chunk.grams[r], number[r])) for part, r in chunk.dealt))
 
     def share(group: pa.Table) -> pa.Table:
-        grams, owner, place = join_blobs(group, np.uint64, np.int64, np.uint32)
-        order = np.argsort(grams)
-        grams, owner, place = grams[order], owner[order], place[order]
-        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-        several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-        kept = np.repeat(several, np.diff(np.append(first, len(grams))))
-        owner, place = owner[kept], place[kept]
-        order = np.lexsort((place, owner))
-        owner, place = owner[order], place[order]
-        return blobs((part, pack(owner[r], place[r])) for part, r in deal(owner, parts))
-
-    return docs.mapInArrow(find, "part bigint, data binary").groupBy("part").applyInArrow(share, "part bigint, data binary")
-
-
-def cut_strings(docs: DataFrame, places: DataFrame, length: int, parts: int) -> DataFrame:
-    """The bytes around each shared anchor that its windows can reach, by part of the anchors."""
-    reach = length - ANCHOR
+        asked = [unpack(d, np.uint64, np.uint32) for d in group["data"].to_pylist()]
+        grams, number = (np.concatenate(c) for c in zip(*asked))
+        found, member = np.unique(grams, return_inverse=True)
+        times = np.bincount(member, np.maximum(number, 1), minlength=len(found))
+        level = ((times > 1).astype(np.uint8) + (times > OFTEN))[member].astype(np.uint8)
+        cuts = np.cumsum([0, *(len(a[0]) for a in asked)])
+        return blobs_from(group["part"][0].as_py(), ((s, pack(level[a:b])) for s, a, b in zip(group["source"].to_pylist(), cuts, cuts[1:])))
+
+    return docs.groupBy("part").applyInArrow(find, ANSWERS).groupBy("part").applyInArrow(share, ANSWERS)
 
-    def cut(texts: pa.Table, group: pa.Table) -> pa.Table:
-        owner, place = join_blobs(group, np.int64, np.uint32)
-        edge, found = bytes([OUTSIDE]) * reach, _texts(texts)
-        order = np.argsort(owner, kind="stable")
-        owner, place = owner[order], place[order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
-        strings = []
-        for begin, end in zip(first, np.append(first[1:], len(owner))):
-            data = np.frombuffer(edge + found[int(owner[begin])] + edge + bytes([OUTSIDE]) * ANCHOR, np.uint8)
-            view = np.lib.stride_tricks.sliding_window_view(data, length + reach)
-            strings.append(view[np.minimum(place[begin:end], len(view) - 1)])
-        rows = np.concatenate(strings) if strings else np.zeros((0, length + reach), np.uint8)
-        keys = gram_keys(rows, reach)
-        order = np.lexsort((owner, keys))
-        rows, owner, place, keys = rows[order], owner[order], place[order], keys[order]
-        return blobs((part, pack(np.frombuffer(rows[r].tobytes(), f"V{length + reach}"), owner[r], place[r].astype(np.uint32)))
-                     for part, r in deal(keys, parts))
-
-    return docs.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(cut, "part bigint, data binary")
+
+def cut_strings(docs: DataFrame, levels: DataFrame, length: int, parts: int) -> DataFrame:
+    """The distinct bytes around each part's shared anchors that their windows can reach, by part of the anchors."""
+    def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(texts, length, parts)
+        chunk.cut(answers, parts)
+        rows, owner = chunk.rows, chunk.ids[chunk.owner[chunk.first]][chunk.sent]
+        return blobs_from(texts["part"][0].as_py(), ((part, pack(np.frombuffer(rows[r].tobytes(), f"V{rows.shape[1]}"), owner[r], chunk.side[r]))
+                                                     for part, r in chunk.dealt))
+
+    return docs.groupBy("part").cogroup(levels.groupBy("part")).applyInArrow(cut, ANSWERS)
 
 
 def gram_keys(rows: np.ndarray, reach: int) -> np.ndarray:
@@ -179,25 +224,50 @@ def gram_keys(rows: np.ndarray, reach: int) -> np.ndarray:
     return found
 
 
+def string_keys(rows: np.ndarray, reach: int, side: np.ndarray) -> np.ndarray:
+    """Hash of each row's anchor, on side 1 with half of the bytes before it, on side 2 with half of those after it.
+
+    Every window holds one of these halves, so equal windows meet on one of the two sides.
+    """
+    found, half = gram_keys(rows, reach), reach // 2
+    for which, columns in ((1, range(half, reach)), (2, range(reach + ANCHOR, reach + ANCHOR + half))):
+        at = np.flatnonzero(side == which)
+        keys = found[at] + np.uint64(which)
+        for column in columns:
+            keys = (keys ^ rows[at, column]) * MIX
+            keys ^= keys >> np.uint64(29)
+        found[at] = keys
+    return found
+
+
+def merge_equal(rows: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the smallest owner of each distinct row, by key, and for every row the number of its like."""
+    size = rows.shape[1]
+    whole = keys.copy()
+    for column in [*range(0, size - 7, 8), size - 8]:
+        whole = (whole ^ np.ascontiguousarray(rows[:, column:column + 8]).view("<u8").ravel()) * MIX
+        whole ^= whole >> np.uint64(31)
+    order = np.lexsort((owner, whole, keys))
+    same = np.zeros(len(order), bool)
+    for begin in range(1, len(order), 100_000):
+        now, last = order[begin:begin + 100_000], order[begin - 1:begin + 99_999][:len(order) - begin]
+        same[begin:begin + 100_000] = (keys[now] == keys[last]) & (whole[now] == whole[last]) & (rows[now] == rows[last]).all(1)
+    member = np.empty(len(order), np.int64)
+    member[order] = np.cumsum(~same) - 1
+    return order[~same], member
+
+
 def repeated_windows(strings: DataFrame, length: int, parts: int) -> DataFrame:
-    """Per anchor place the window starts whose string also starts in a document with a smaller id."""
+    """Per string the window starts that also start in a document with a smaller id, told to the part that sent it."""
     reach = length - ANCHOR
     size = length + reach
 
     def compare(group: pa.Table) -> pa.Table:
-        data, owner, place = join_blobs(group, f"V{size}", np.int64, np.uint32)
+        sent = [unpack(d, f"V{size}", np.int64, np.uint8) for d in group["data"].to_pylist()]
+        data, owner, side = (np.concatenate(c) for c in zip(*sent))
         rows = np.frombuffer(data.tobytes(), np.uint8).reshape(-1, size)
-        keys = gram_keys(rows, reach)
-        # Equal rows are merged first: only the smallest id that holds them matters to the others.
-        whole = keys.copy()
-        for column in range(0, size - 7, 8):
-            whole = (whole ^ np.ascontiguousarray(rows[:, column:column + 8]).view("<u8").ravel()) * MIX
-            whole ^= whole >> np.uint64(31)
-        whole = (whole ^ np.ascontiguousarray(rows[:, size - 8:]).view("<u8").ravel()) * MIX
-        order = np.lexsort((owner, whole, keys))
-        rows, owner, place, keys, whole = rows[order], owner[order], place[order], keys[order], whole[order]
-        same = np.concatenate([[False], (whole[1:] == whole[:-1]) & (rows[1:] == rows[:-1]).all(1)])
-        first, member = np.flatnonzero(~same), np.cumsum(~same) - 1
+        keys = string_keys(rows, reach, side)
+        first, member = merge_equal(rows, owner, keys)
         least = np.repeat(owner[first][:, None], reach + 1, 1)
         # An anchor with one row has nothing more to compare; the rest go through in runs of whole anchors.
         anchor = keys[first]
@@ -217,16 +287,13 @@ def repeated_windows(strings: DataFrame, length: int, parts: int) -> DataFrame:
         # Windows that reach outside the text hold its mark; they begin too early or end too late.
         outside = rows == OUTSIDE
         before, after = outside[:, :reach].sum(1), outside[:, reach + ANCHOR:].sum(1)
-        start = np.arange(reach + 1)
-        repeated = (least[member] < owner[:, None]) & (start >= before[:, None]) & (start <= (reach - after)[:, None])
-        mask = (repeated << start).sum(1, dtype=np.int64)
-        hit = mask > 0
-        owner, place, mask = owner[hit], place[hit], mask[hit]
-        order = np.lexsort((place, owner))
-        owner, place, mask = owner[order], place[order], mask[order]
-        return blobs((part, pack(owner[r], place[r], mask[r])) for part, r in deal(owner, parts))
+        mask = np.zeros(len(rows), np.int64)
+        for start in range(reach + 1):
+            mask |= ((least[member, start] < owner) & (start >= before) & (start <= reach - after)).astype(np.int64) << start
+        cuts = np.cumsum([0, *(len(s[0]) for s in sent)])
+        return blobs_from(group["part"][0].as_py(), ((s, pack(mask[a:b])) for s, a, b in zip(group["source"].to_pylist(), cuts, cuts[1:])))
 
-    return strings.groupBy("part").applyInArrow(compare, "part bigint, data binary")
+    return strings.groupBy("part").applyInArrow(compare, ANSWERS)
 
 
 def remove_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -251,14 +318,18 @@ def remove_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], names=["id", "text", "part"])
 
     dealt = rows.mapInArrow(part_of, "id bigint, text string, part bigint")
-    places = shared_anchors(rows, length, parts)
-    masks = materialize(repeated_windows(cut_strings(dealt, places, length, parts), length, parts), "repeated_windows")
-
-    def strip(texts: pa.Table, group: pa.Table) -> pa.Table:
-        owner, place, mask = join_blobs(group, np.int64, np.uint32, np.int64)
-        order = np.argsort(owner, kind="stable")
-        owner, place, mask = owner[order], place[order].astype(np.int64), mask[order]
-        taking_part, done, out = _texts(texts), set(), []
+    # One plan holds all steps, so that Spark shuffles the texts once for the three that read them.
+    levels = shared_anchors(dealt, length, parts)
+    masks = repeated_windows(cut_strings(dealt, levels, length, parts), length, parts)
+
+    def strip(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        about_anchors = pc.less(answers["source"], 0)
+        levels = answers.filter(about_anchors)
+        chunk = Chunk(texts, length, parts)
+        chunk.cut(levels.set_column(1, "source", pc.bit_wise_not(levels["source"])), parts)
+        mask = chunk.repeated(answers.filter(pc.invert(about_anchors)))
+        owner, place = chunk.ids[chunk.owner], chunk.place
+        taking_part, done, out = chunk.texts, set(), []
         for i, text in zip(texts["id"].to_pylist(), texts["text"].to_pylist()):
             data = (text or "").encode()
             covered = np.zeros(len(data) + 1, np.int32)
@@ -277,5 +348,7 @@ def remove_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
         kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
         return pa.table({n: pa.array([r[k] for r in out], kind) for k, (n, kind) in enumerate(zip(names, kinds))})
 
-    return dealt.groupBy("part").cogroup(masks.groupBy("part")).applyInArrow(
+    # Answers about anchors have the complements of their sources here, to tell them from those about strings.
+    answers = levels.withColumn("source", F.bitwise_not("source")).unionByName(masks)
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         strip, "id bigint, text string, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

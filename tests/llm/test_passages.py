@@ -29,9 +29,10 @@ def plain(docs: list[tuple[int, str | None]], length: int) -> dict[int, tuple]:
     return found
 
 
-@pytest.mark.parametrize("length, chunk", [(50, 10 ** 7), (50, 4000), (32, 4000), (86, 4000)])
-def test_removal_equals_the_plain_definition(spark, monkeypatch, length, chunk):
+@pytest.mark.parametrize("length, chunk, often", [(50, 10 ** 7, 10 ** 4), (50, 4000, 10 ** 4), (32, 4000, 10 ** 4), (86, 4000, 10 ** 4), (50, 4000, 2), (33, 10 ** 7, 4), (86, 4000, 1)])
+def test_removal_equals_the_plain_definition(spark, monkeypatch, length, chunk, often):
     monkeypatch.setattr(passages, "CHUNK", chunk)
+    monkeypatch.setattr(passages, "OFTEN", often)
     rng = random.Random(length)
     # Made-up texts that share passages at many offsets, some just too short, some periodic.
     fresh = lambda n: "".join(rng.choices("abc déf 日\n", k=n))
@@ -48,6 +49,16 @@ def test_removal_equals_the_plain_definition(spark, monkeypatch, length, chunk):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.text, r.kept_sha256) == expected[r.id]
 
 
+def test_a_passage_of_all_documents_is_sent_once_by_each_part(spark, monkeypatch):
+    sent, compare = [], passages.repeated_windows
+    monkeypatch.setattr(passages, "repeated_windows", lambda strings, *rest: sent.append(strings) or compare(strings, *rest))
+    text = "a passage that is long enough to be found in more than one document"
+    docs = spark.createDataFrame([(i, text) for i in range(1000)], "doc_id long, text string")
+    assert sum(r.n_removed for r in passages.remove_passages(docs).collect()) == 999 * len(text)
+    found = [np.frombuffer(r.data, "<i8", 2)[1] for r in sent[0].select("data").collect()]
+    assert 0 < sum(found) < len(text)
+
+
 def test_given_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     expected = plain([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], 50)
