@@ -2,12 +2,15 @@
 
 Each stage takes the documents that the one before kept and returns documents with the same
 columns; the last returns the packed pieces.  Stages hand over through written Parquet, so each
-starts from stored data.  Documents are known by ``doc_id``: stages that look documents up by it
-drop rows without one.
+starts from stored data.  Documents are known by ``doc_id``; where some have none, stages that look
+documents up by it give each row a key for that time, in the order of the ids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,24 @@ from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import materialize
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_keys(stage: Stage) -> Stage:
+    """Let a stage that looks documents up by ``doc_id`` keep those without one; they come after all others."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        if docs.where("doc_id IS NULL").isEmpty():
+            return stage(spark, docs, folder)
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        keyed = materialize(ordered.withColumn("row_key", F.monotonically_increasing_id()), "keyed_rows")
+        left = stage(spark, keyed.withColumn("doc_id", F.col("row_key")).drop("row_key"), folder)
+        ids = keyed.select("row_key", "doc_id")
+        return left.withColumnRenamed("doc_id", "row_key").join(ids, "row_key").select(docs.columns)
+
+    return run_stage
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents in no language: those without any letter."""
     model = language.fit_languages(docs, tokenizer_path("piece_bpe_32k.model"))
@@ -26,6 +47,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return found.where(F.col("found.lang_pred") != language.NO_LANGUAGE).select("row.*")
 
 
+@with_keys
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of equal texts, and one row of it."""
     kept = materialize(exact.exact_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id"), "unique_texts")
@@ -34,6 +56,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return left.dropDuplicates(["doc_id", "text"]) if repeated else left
 
 
+@with_keys
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = simhash.near_duplicates(docs, within=2, shingle=3)
@@ -41,6 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
+@with_keys
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document holds; drop what is left empty."""
     cut = passages.remove_passages(docs, length=50).where("n_removed = 0 OR trim(text) <> ''").select(F.col("id").alias("doc_id"), "text")

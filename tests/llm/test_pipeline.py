@@ -25,7 +25,8 @@ def test_stages(spark, odd):
         assert docs.columns == columns
         kept[name] = sorted((r.doc_id if r.doc_id is not None else -1) for r in docs.collect())
     assert kept["language"] == [-1, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11]
-    assert kept["exact_copies"] == [3, 5, 6, 7, 8, 9, 10, 11]
+    assert kept["exact_copies"] == [-1, 3, 5, 6, 7, 8, 9, 10, 11]
+    assert -1 in kept["repeated_passages"]
     assert set(kept["near_copies"]) <= set(kept["exact_copies"])
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert texts[8] == "two " and 9 not in texts
