@@ -42,7 +42,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Reject documents in no language: those without any letter."""
     model = language.fit_languages(docs, tokenizer_path("piece_bpe_32k.model"))
     if not model.languages:  # nothing is labelled, so there is nothing to tell languages by
-        return docs
+        return docs.where(language.has_letter(F.col("text")))
     found = docs.select(F.struct(*docs.columns).alias("row"), language.language_of(F.col("text"), model).alias("found"))
     return found.where(F.col("found.lang_pred") != language.NO_LANGUAGE).select("row.*")
 

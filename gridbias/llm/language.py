@@ -206,6 +206,15 @@ def fit_languages(labelled: DataFrame, pieces_path: str, most: int = FITTED_ON,
     return model
 
 
+def has_letter(text: Column) -> Column:
+    """True for texts that ``language_of`` can find a language for; it needs no model."""
+    @F.arrow_udf("boolean")
+    def look(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
+
+    return look(text)
+
+
 def language_of(text: Column, model: PieceModel) -> Column:
     """``struct<lang_pred, score>`` of a whole text; NULL or a text without a letter is ``und`` with score 0."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)  # vocabulary times languages: a few megabytes

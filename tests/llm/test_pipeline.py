@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -34,6 +35,12 @@ def test_stages(spark, odd):
     assert {r.doc_id for r in packed.collect()} == set(texts)
 
 
+def test_texts_without_a_letter_are_rejected_without_labels_too(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = [r.doc_id for r in pipeline.keep_languages(spark, unlabelled, "").collect()]
+    assert sorted(i if i is not None else -1 for i in kept) == [-1, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11]
+
+
 def test_no_documents(spark, odd):
     docs = odd.limit(0)
     for _, stage in pipeline.STAGES:
