@@ -1,9 +1,10 @@
-"""Encode whole texts with a tokenizer file, looking each repeated word up only once.
+"""Encode whole texts with a tokenizer file.
 
-Byte-pair tokenizers never merge across the single space between two words, so a text is cut
-there and the ids of its chunks are concatenated.  Natural text repeats its words, so most
-chunks come from a bounded memory of chunks met before; only new ones reach the tokenizer.
-Runs of white space are never cut, because their ids depend on the whole run.
+Byte-level tokenizers go through a fast implementation of byte-pair merges that takes whole texts.
+Others are cut at the single spaces between two words, which no merge crosses, and the ids of the
+chunks are concatenated.  Natural text repeats its words, so most chunks come from a bounded memory
+of chunks met before; only new ones reach the tokenizer.  Runs of white space are never cut,
+because their ids depend on the whole run.
 """
 
 from __future__ import annotations
@@ -11,28 +12,31 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
 #: A space with a non-space character on either side: always a boundary between tokens.
 GAP = re.compile(r" (?<=\S )(?=\S)")
 #: Chunks remembered by one Python worker, about 200 bytes each.
-REMEMBERED = 1_500_000
-#: A space and a word of ASCII characters.
-ASCII_WORD = re.compile(r" [!-~]+")
+REMEMBERED = 1_000_000
+#: A space and a word of Latin characters, each of which has one lower-case form and no parts to compose.
+LATIN_WORD = re.compile(r" [!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]+")
 #: Steps of a normalizer that at most put such a word in lower case.
 PLAIN_STEPS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+#: How byte-level tokenizers with ``use_regex`` cut a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ChunkedEncoder:
     """Maps texts to their ids, packed as little-endian unsigned 32-bit integers.
 
-    ``encode_many`` encodes a list of strings to lists of ids.
+    ``encode_many`` does so for a list of short strings.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[list[int]]], remembered: int = REMEMBERED):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
         self.encode_many = encode_many
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -43,13 +47,12 @@ class ChunkedEncoder:
             self.known = {c: self.known[c] for c in chunks if c in self.known}
         for begin in range(0, len(new), 20_000):
             part = new[begin:begin + 20_000]
-            for chunk, ids in zip(part, self.encode_many([" " + c for c in part])):
-                self.known[chunk] = np.array(ids, "<u4").tobytes()
+            self.known.update(zip(part, self.encode_many([" " + c for c in part])))
 
     def pack(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         cut = [GAP.split(t) for t in texts]
-        heads = [np.array(ids, "<u4").tobytes() for ids in self.encode_many([c[0] for c in cut])]
+        heads = list(self.encode_many([c[0] for c in cut]))
         packed = []
         for begin in range(0, len(cut), 500):
             part = [c[1:] for c in cut[begin:begin + 500]]
@@ -59,36 +62,81 @@ class ChunkedEncoder:
         return packed
 
 
+class ByteLevelEncoder:
+    """Ids of a byte-level tokenizer, from the ranks that its vocabulary holds."""
+
+    def __init__(self, vocabulary: dict[str, int]):
+        import tiktoken
+
+        # Byte-level files write each byte as a printable character: itself, or else one from U+0100 on.
+        shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+        letters = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+        self.encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def pack(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        return [np.array(self.encoding.encode_ordinary(t), "<u4").tobytes() for t in texts]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_byte_level(model: dict) -> bool:
+    """True if merges of bytes alone make up the tokenizer, without changes to the text."""
+    cut, merges = model["pre_tokenizer"] or {}, model["model"]
+    return (not model["normalizer"] and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+            and merges["type"] == "BPE" and not merges["end_of_word_suffix"] and not merges["ignore_merges"])
+
+
 @lru_cache(maxsize=4)
-def file_encoder(path: str) -> ChunkedEncoder:
+def file_encoder(path: str) -> ChunkedEncoder | ByteLevelEncoder:
     """Encoder for a ``tokenizers`` JSON file; one for each Python worker.
 
     Special tokens that occur in a text are encoded as ordinary text.
     """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)
+    if is_byte_level(model):
+        special = {t["content"] for t in model["added_tokens"] if t["special"]}
+        return ByteLevelEncoder({t: i for t, i in model["model"]["vocab"].items() if t not in special})
+
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     normalizer = tokenizer.normalizer
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_lowered(texts: list[str]) -> Iterator[list[int]]:
-        plain = [ASCII_WORD.fullmatch(t) is not None for t in texts]
+    suffix = model["model"].get("end_of_word_suffix")
+    pieces = (model["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for t, i in tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_joined(words: list[str]) -> list[bytes]:
+        """Ids of lower-case Latin words, encoded as one text and cut after each word's last piece."""
+        import regex
+
+        cut = regex.compile(pieces["pattern"]["Regex"])
+        number = np.fromiter((len(cut.findall(w)) for w in words), np.int64, len(words))
+        packed = b"".join(encode(["".join(words[begin:begin + 1000]) for begin in range(0, len(words), 1000)]))
+        stops = np.append(0, np.flatnonzero(ends[np.frombuffer(packed, "<u4")]) + 1)[np.append(0, np.cumsum(number))] * 4
+        return [packed[a:b] for a, b in pairwise(stops.tolist())]
+
+    def encode_lowered(texts: list[str]) -> Iterable[bytes]:
+        plain = [LATIN_WORD.fullmatch(t) is not None for t in texts]
         tokenizer.normalizer = None
-        words = iter(encode([t.lower() for t, p in zip(texts, plain) if p]))
+        words = iter(encode_joined([t.lower() for t, p in zip(texts, plain) if p]))
         tokenizer.normalizer = normalizer
         others = iter(encode([t for t, p in zip(texts, plain) if not p]))
         return (next(words if p else others) for p in plain)
 
-    # Python lowers ASCII words much faster than the normalizer, which tracks every character.
+    # Python lowers Latin words much faster than the normalizer, which tracks every character.
     steps = json.loads(normalizer.__getstate__()).get("normalizers", []) if normalizer else []
     lowers = {"type": "Lowercase"} in steps and all(step in PLAIN_STEPS for step in steps)
-    return ChunkedEncoder(encode_lowered if lowers else encode)
+    joins = suffix and pieces.get("type") == "Split" and pieces["behavior"] == "Removed" and pieces["invert"]
+    return ChunkedEncoder(encode_lowered if lowers and joins else encode)
