@@ -7,9 +7,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridbias.session import materialize
+
 #: Odd factor that spreads 64-bit numbers.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,6 +33,26 @@ def held_out(id_column: Column, folds: int, fold: int = 2) -> Column:
     return F.crc32(id_column.cast("string").cast("binary")) % folds == fold
 
 
+def numbered(rows: DataFrame, order: list[Column], within: list[str] | None = None) -> DataFrame:
+    """Number rows from 0 in ``order``, which starts with the columns ``within`` if each of their groups counts anew.
+
+    The rows are dealt out by ranges and written; ``place`` is a row's number in its part plus the
+    rows of earlier parts, so that no task sees more than its part, however large a group is.
+    """
+    within = within or []
+    stored = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("row_at", F.monotonically_increasing_id()), "numbered") \
+        .withColumn("row_part", F.shiftright("row_at", 33))
+    parts = stored.groupBy("row_part", *within).agg(F.min("row_at").alias("first"), F.count(F.lit(1)).alias("number"))
+    before = Window.partitionBy(*within).orderBy("row_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("earlier", F.coalesce(F.sum("number").over(before), F.lit(0)))
+    same = F.col("a.row_part") == F.col("b.row_part")
+    for column in within:
+        same &= F.col(f"a.{column}").eqNullSafe(F.col(f"b.{column}"))
+    place = F.col("row_at") - F.col("first") + F.col("earlier")
+    return stored.alias("a").join(parts.alias("b"), same).select(*[F.col(f"a.`{c}`") for c in rows.columns], place.alias("place"))
+
+
 def text_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of each Arrow batch whose first two columns they are; NULL text is empty."""
     for batch in batches:

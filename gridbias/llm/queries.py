@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbias.llm import bpe, exact, language, ngrams, packing, passages, quality, sharding, simhash, token_files
+from gridbias.llm import (bpe, exact, language, manifest, ngrams, packing, passages, quality, resampling, sharding, simhash,
+                          tiers, token_files)
 from gridbias.llm.common import held_out, read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import scratch_path
@@ -90,3 +91,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 50-byte strings that an earlier document holds."""
     stripped = passages.remove_passages(read_documents(spark, folder), length=50)
     return stripped.withColumnRenamed("id", "doc_id").drop("text")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the root of the dataset, after tampering with a fifth of the texts.
+
+    Tampering puts A to Z in lower case; it is found wherever a text has such a letter.
+    """
+    docs = read_documents(spark, folder)
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaf = manifest.row_digest(*about, F.col("text"))
+    claimed = F.when(held_out(F.col("doc_id"), 5, 0), manifest.row_digest(*about, lowered)).otherwise(leaf)
+    proved = manifest.prove_rows(docs, leaf, claimed)
+    folded = manifest.fold(F.col("claimed"), F.col("proof"))
+    return proved.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tiered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of up to 2048 tokens whose lengths are powers of two; one row per piece."""
+    placed = tiers.pack_tiers(read_documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), end_id=1)
+    return placed.withColumnRenamed("id", "doc_id")
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents with 20 words or more, by likeness to the benchmark texts."""
+    target = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return resampling.resample(read_documents(spark, folder), target).withColumnRenamed("id", "doc_id")
