@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
+# A decimal number: optional sign, digits with an optional point and fraction (or a bare fraction),
 # optional exponent.  Anything else, such as 'n/a', '51,2', 'NaN' or 'Infinity', is rejected.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 

@@ -133,8 +133,8 @@ STAGING_SOURCES = [
 
 
 def build_staging(silver: DataFrame) -> DataFrame:
-    """Warehouse names; cleaned country and observer replace the raw ones."""
-    return silver.select(*[F.col(f"`{src}`").alias(dst) for dst, src in STAGING_SOURCES])
+    """Warehouse names for the columns that silver has; cleaned country and observer replace the raw ones."""
+    return silver.select(*[F.col(f"`{src}`").alias(dst) for dst, src in STAGING_SOURCES if src in silver.columns])
 
 
 def staging_view_sql(silver_table: str) -> str:

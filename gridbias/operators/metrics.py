@@ -69,7 +69,7 @@ def stats_literals(stats: DataFrame) -> dict[str, Column]:
     return {k: F.lit(values.get(k)).cast(t) for k, t in types.items()}
 
 
-def _rank_from_histogram(cells: DataFrame, count_col: str, partition: list[str]) -> DataFrame:
+def rank_from_histogram(cells: DataFrame, count_col: str, partition: list[str]) -> DataFrame:
     """Competition ranks (ties share, gaps follow) from counts of each distinct value.
 
     Only the distinct counts are ordered, so the work grows with distinct values, not cells:
@@ -87,14 +87,14 @@ def _rank_from_histogram(cells: DataFrame, count_col: str, partition: list[str])
 
 
 def sampling_ranks(cells: DataFrame, count_col: str = "total_observations") -> DataFrame:
-    ranks = _rank_from_histogram(cells, count_col, [])
+    ranks = rank_from_histogram(cells, count_col, [])
     return (cells.select("geo_key", count_col).join(ranks, count_col)
             .select("geo_key", count_col, F.col("_under").alias("undersampled_rank"),
                     F.col("_over").alias("oversampled_rank")))
 
 
 def rank_in_continent(cells: DataFrame, count_col: str = "total_observations") -> DataFrame:
-    ranks = _rank_from_histogram(cells, count_col, ["continent"])
+    ranks = rank_from_histogram(cells, count_col, ["continent"])
     return (cells.select("geo_key", "continent", count_col)
             .join(ranks, ["continent", count_col])
             .select("geo_key", "continent", count_col,
@@ -146,9 +146,9 @@ def bias_metrics(cells: DataFrame) -> DataFrame:
     """
     s = stats_literals(global_stats(cells))
     t_name = "total_observations"
-    glob = _rank_from_histogram(cells, t_name, []).select(
+    glob = rank_from_histogram(cells, t_name, []).select(
         t_name, F.col("_under").alias("undersampled_rank"), F.col("_over").alias("oversampled_rank"))
-    cont = _rank_from_histogram(cells, t_name, ["continent"]).select(
+    cont = rank_from_histogram(cells, t_name, ["continent"]).select(
         "continent", t_name, F.col("_under").alias("undersampled_rank_in_continent"))
     t = F.col(t_name)
     return (cells.join(glob, t_name).join(cont, ["continent", t_name])

@@ -33,12 +33,13 @@ def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str,
                        name: str | None = None) -> DataFrame:
-    """Non-NULL child keys with no equal parent key, with the child rows holding each."""
-    keys = parent.select(F.col(field).alias("_k")).distinct()
-    orphans = (child.where(F.col(col).isNotNull()).select(F.col(col).alias("_k"))
-               .join(keys, "_k", "left_anti"))
-    return (orphans.groupBy(F.col("_k").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name or col).alias("relationship"), "key", "rows"))
+    """Non-NULL child keys with no equal parent key, with the child rows holding each.
+
+    Child rows are counted by key before the join, so a hot key is one row there.
+    """
+    keys = parent.select(F.col(field).alias("key"))
+    counted = child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(keys, "key", "left_anti").select(F.lit(name or col).alias("relationship"), "key", "rows")
 
 
 def check_accepted_values(df: DataFrame, col: str, values: list[str],

@@ -60,25 +60,19 @@ def multi_resolution_coverage(silver: DataFrame, sizes=GRID_SIZES) -> DataFrame:
     base = silver.select(grid_bin("decimalLatitude", fine).alias("la"),
                          grid_bin("decimalLongitude", fine).alias("lo"),
                          "species", "observer_key")
-    rows = base.groupBy("la", "lo").agg(F.count(F.lit(1)).alias("n"))
-    species = base.select("la", "lo", "species").distinct()
-    observers = base.select("la", "lo", "observer_key").distinct()
-    size_col = F.explode(F.array(*[F.lit(s) for s in sizes])).alias("grid_size")
-
-    def coarse(df: DataFrame) -> DataFrame:
-        g = F.col("grid_size")
-        return (df.select(size_col, *df.columns)
-                .withColumn("lat_bin", (F.floor(F.col("la") / g) * g).cast("int"))
-                .withColumn("lon_bin", (F.floor(F.col("lo") / g) * g).cast("int")))
-
+    # One row per cell and value, whose kind tells what it is; plain rows have none.
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in
+                                ((0, F.lit(None).cast("string")), (1, F.col("species")), (2, F.col("observer_key")))])).alias("what")
+    pairs = base.select("la", "lo", kinds).groupBy("la", "lo", "what").agg(F.count(F.lit(1)).alias("n"))
+    g = F.col("grid_size")
+    sizes_of = F.explode(F.array(*[F.lit(s) for s in sizes])).alias("grid_size")
+    coarse = pairs.select(sizes_of, "la", "lo", "what", "n").select(
+        "grid_size", (F.floor(F.col("la") / g) * g).cast("int").alias("lat_bin"),
+        (F.floor(F.col("lo") / g) * g).cast("int").alias("lon_bin"), "what", "n")
     keys = ["grid_size", "lat_bin", "lon_bin"]
-    totals = coarse(rows).groupBy(*keys).agg(F.sum("n").cast("bigint").alias("total_observations"))
-    sp = (coarse(species).groupBy(*keys)
-          .agg(F.count_distinct("species").alias("unique_species")))
-    ob = (coarse(observers).groupBy(*keys)
-          .agg(F.count_distinct("observer_key").alias("unique_observers")))
-    return (totals.join(sp, keys, "left").join(ob, keys, "left")
-            .select(F.col("grid_size").cast("int").alias("grid_size"), "lat_bin", "lon_bin",
-                    "total_observations",
-                    F.coalesce("unique_species", F.lit(0)).cast("bigint").alias("unique_species"),
-                    F.coalesce("unique_observers", F.lit(0)).cast("bigint").alias("unique_observers")))
+    distinct = coarse.groupBy(*keys, "what").agg(F.sum("n").alias("n"))
+    kind, valued = F.col("what.kind"), F.col("what.value").isNotNull()
+    return distinct.groupBy(*keys).agg(
+        F.sum(F.when(kind == 0, F.col("n"))).cast("bigint").alias("total_observations"),
+        F.count_if((kind == 1) & valued).alias("unique_species"),
+        F.count_if((kind == 2) & valued).alias("unique_observers"))

@@ -88,15 +88,13 @@ def fact_observations(stg: DataFrame) -> DataFrame:
     """One row per staged occurrence with its three hashed keys; a narrow projection.
 
     No row is dropped: without a species, cell or date its key is NULL, for the not-null checks to report.
+    Staged rows may lack columns that the caller doesn't need; the fact then lacks them too.
     """
     has_date = F.col("year").between(1900, 2026) & F.col("month").between(1, 12)
-    return (stg.select("occurrence_id",
-                    keys.species_key("species").alias("species_key"),
-                    keys.geo_key("grid_cell").alias("geo_key"),
-                    F.when(has_date, keys.date_key("year", "month")).alias("date_key"),
-                    "recorded_by", "institution_code", "basis_of_record", "occurrence_status",
-                    "latitude", "longitude", "year", "month",
-                    F.lit(1).alias("observation_count")))
+    made = {"species_key": (["species"], keys.species_key("species")), "geo_key": (["grid_cell"], keys.geo_key("grid_cell")),
+            "date_key": (["year", "month"], F.when(has_date, keys.date_key("year", "month"))), "observation_count": ([], F.lit(1))}
+    found = {c: made.get(c, ([c], F.col(c))) for c in FACT_COLUMNS}
+    return stg.select(*[value.alias(c) for c, (needs, value) in found.items() if set(needs) <= set(stg.columns)])
 
 
 STAR_COLUMNS = ["occurrence_id", "species", "grid_cell", "lat_bin", "lon_bin", "continent",

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gridbias import schemas
 from gridbias.functions import geo, text
 from gridbias.functions.geo import load_boxes
-from gridbias.operators import clean, harvest, metrics, quality, resolution, warehouse
+from gridbias.operators import (clean, gaps, harvest, history, metrics, polygons, quality, resolution, sampling,
+                                warehouse)
 from gridbias.plans import incremental, refresh
 from gridbias.plans.layers import Layers
 from gridbias.session import checkpoint_root, materialize, scratch_path
@@ -25,10 +26,15 @@ from gridbias.streaming import docs as docs_stream
 from gridbias.streaming import pages as pages_stream
 
 
-def _shared(spark: SparkSession, base_dir: str) -> Layers:
+#: Silver columns that coverage per cell, month and taxon is counted from.
+COVERAGE_COLUMNS = ["species", "grid_cell", "lat_bin", "lon_bin", "country_clean", "stateProvince", "hemisphere",
+                    "observer_key", "year", "month"]
+
+
+def _shared(spark: SparkSession, base_dir: str, *more: str) -> Layers:
     """Layers for reports that read silver through several branches (dimensions and fact):
-    silver is written once to shared storage and every branch reads only its columns."""
-    return Layers(spark, base_dir, persist_silver=True)
+    the columns they need, and ``more``, are written once to shared storage."""
+    return Layers(spark, base_dir, persist_silver=True, columns=[*COVERAGE_COLUMNS, *more])
 
 
 # ---- refinement: raw -> bronze -> silver -> staging -------------------------------------
@@ -163,7 +169,7 @@ def fact_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact joined to all three dimensions, one wide row per observation."""
-    lay = _shared(spark, base_dir)
+    lay = Layers(spark, base_dir, persist_silver=True)
     return warehouse.star_join(lay.fact, lay.dim_species, lay.dim_geography, lay.dim_date)
 
 
@@ -458,7 +464,7 @@ def approx_cell_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_resolution_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cell coverage at grid sizes 1, 2, 5 and 10 degrees."""
-    return resolution.multi_resolution_coverage(_shared(spark, base_dir).silver)
+    return resolution.multi_resolution_coverage(Layers(spark, base_dir).silver)
 
 
 def _coded(spark: SparkSession, base_dir: str):
@@ -541,7 +547,7 @@ def sampling_effort_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def basis_of_record_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observations by basis of record within each continent."""
-    lay = _shared(spark, base_dir)
+    lay = _shared(spark, base_dir, "basisOfRecord")
     return metrics.basis_of_record_mix(lay.fact, lay.dim_geography)
 
 
@@ -553,7 +559,7 @@ def observer_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def institution_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each cell's observations published by its largest institution."""
-    lay = _shared(spark, base_dir)
+    lay = _shared(spark, base_dir, "institutionCode")
     return metrics.institution_concentration(lay.fact, lay.dim_geography)
 
 
@@ -561,3 +567,59 @@ def seasonal_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar months with and without observations in each cell."""
     lay = _shared(spark, base_dir)
     return metrics.seasonal_coverage_gaps(lay.fact, lay.dim_geography)
+
+
+# ---- change over time, gaps and samples -----------------------------------------------------------
+
+def weekly_bias_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bias report of every past week: each cell's score, rank and category, and what changed."""
+    lay = Layers(spark, base_dir)
+    return history.weekly_bias_history(lay.silver, lay.docs)
+
+
+def polygon_continents(spark: SparkSession, base_dir: str, shapes: DataFrame) -> DataFrame:
+    """Continent of every observation by polygons, beside the one that its cell's bounding box gives.
+
+    ``shapes`` has ``place`` (order of testing), ``name`` and ``corners``, an array of
+    ``struct<lat, lon>``.
+    """
+    lay = Layers(spark, base_dir)
+    stg = lay.staging.select("occurrence_id", "latitude", "longitude", "grid_cell",
+                             geo.continent_of("lat_bin", "lon_bin", lay.boxes).alias("box"))
+    return polygons.locate(stg, shapes, "latitude", "longitude", "continent").select(
+        "occurrence_id", "continent", F.when(F.col("grid_cell").isNotNull(), F.col("box")).alias("box_continent"))
+
+
+def balanced_observations(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """A random sample with at most the median number of observations from each cell."""
+    lay = Layers(spark, base_dir, persist_silver=True, columns=["occurrenceKey", "species", "grid_cell", "year", "month"])
+    return sampling.balanced_observations(lay.staging, seed)
+
+
+def unsampled_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """World cells that nobody has sampled, with the sampling around them."""
+    lay = Layers(spark, base_dir)
+    return gaps.unsampled_cells(lay.staging, lay.boxes)
+
+
+def taxon_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed and expected records of each class in each sampled cell."""
+    return gaps.taxon_gaps(Layers(spark, base_dir).staging)
+
+
+def cell_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations of each cell by year, and their linear trend."""
+    return gaps.cell_trend(Layers(spark, base_dir).staging)
+
+
+def species_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species seen in each cell and an estimate of those that remain unseen."""
+    return gaps.species_completeness(Layers(spark, base_dir).staging)
+
+
+def species_range_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells of each species and the share of them that are severely undersampled."""
+    lay = _shared(spark, base_dir)
+    s = metrics.stats_literals(metrics.global_stats(lay.cells))
+    category = metrics.bias_category(F.col("total_observations"), s["p25"], s["p50"], s["p75"])
+    return gaps.species_range_coverage(lay.staging, lay.cells.select("grid_cell", category.alias("bias_category")))

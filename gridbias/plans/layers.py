@@ -16,15 +16,18 @@ class Layers:
     """Bronze, silver, staging, marts and the cell table, built on demand.
 
     DataFrames are lazy, so asking for a layer only adds to the plan; only the cell table is
-    written out (once), because every metric reads it several times.
+    written out (once), because every metric reads it several times.  With ``persist_silver``,
+    silver and the dimensions are written as well: silver with ``columns`` alone, if given, and the
+    dimensions so that the planner knows how small they are when the fact is joined to them.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, grid_size: int = 5,
-                 persist_silver: bool = False):
+                 persist_silver: bool = False, columns: list[str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.grid_size = grid_size
         self.persist_silver = persist_silver
+        self.columns = columns
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -42,7 +45,12 @@ class Layers:
     def silver(self) -> DataFrame:
         """Silver; written once when several consumers read it in one job."""
         silver = clean.bronze_to_silver(self.bronze, size=self.grid_size)
-        return materialize(silver, "silver") if self.persist_silver else silver
+        if self.columns:
+            silver = silver.select(*self.columns)
+        return self._stored(silver, "silver")
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.persist_silver else df
 
     @cached_property
     def staging(self) -> DataFrame:
@@ -50,15 +58,15 @@ class Layers:
 
     @cached_property
     def dim_species(self) -> DataFrame:
-        return warehouse.dim_species(self.staging)
+        return self._stored(warehouse.dim_species(self.staging), "dim_species")
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return warehouse.dim_geography(self.staging, self.boxes)
+        return self._stored(warehouse.dim_geography(self.staging, self.boxes), "dim_geography")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return warehouse.dim_date(self.staging)
+        return self._stored(warehouse.dim_date(self.staging), "dim_date")
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from gridbias.schemas import RECORD_FIELDS
 
-DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 CAP = 100_000
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from gridbias.functions.geo import grid_bin
 from gridbias.functions.parsing import decimal_or_null, int_or_null
 
-DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 INTEGER = re.compile(r"[+-]?[0-9]+")
 
 
