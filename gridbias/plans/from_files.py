@@ -17,7 +17,7 @@ from gridbias.functions import geo, text
 from gridbias.functions.geo import load_boxes
 from gridbias.operators import (clean, gaps, harvest, history, metrics, polygons, quality, resolution, sampling,
                                 warehouse)
-from gridbias.plans import incremental, refresh
+from gridbias.plans import incremental, loading, refresh
 from gridbias.plans.layers import Layers
 from gridbias.session import checkpoint_root, materialize, scratch_path
 from gridbias.sources import pages as page_source
@@ -306,82 +306,103 @@ def cell_country_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- loading: captured pages -> raw collection ----------------------------------------------
 
 def _scan(spark: SparkSession, base_dir: str):
-    pages = tables.read_pages(spark, base_dir)
+    """The page log, parsed once, with its runs and resolved pages."""
+    log = page_source.parse_log(tables.read_pages(spark, base_dir))
     runs = tables.read_runs(spark, base_dir)
-    return pages, runs, page_source.paged_scan(pages, runs)
+    return log, runs, page_source.paged_scan(log, runs)
 
 
 def _scoped(spark: SparkSession, base_dir: str):
-    pages, runs, scan = _scan(spark, base_dir)
-    entries = page_source.unpack_pages(pages, runs, scan)
-    return runs, scan, harvest.scope_filter(entries, runs)
+    log, runs, scan = _scan(spark, base_dir)
+    return runs, harvest.scope_filter(page_source.unpack_pages(log, runs, scan), runs)
 
 
 def paged_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every counted page of every load run with its outcome."""
-    _, _, scan = _scan(spark, base_dir)
+    scan = page_source.paged_scan(tables.read_pages(spark, base_dir), tables.read_runs(spark, base_dir))
     return scan.select("harvest_id", "page_offset", "outcome", "attempts", "entries",
                        "fetched_at", "is_empty")
 
 
 def unpack_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every kept entry of every usable page, fields as literal text."""
-    pages, runs, scan = _scan(spark, base_dir)
-    return page_source.unpack_pages(pages, runs, scan).select(*page_source.ENTRY_COLUMNS)
+    log, runs, scan = _scan(spark, base_dir)
+    return page_source.unpack_pages(log, runs, scan).select(*page_source.ENTRY_COLUMNS)
 
 
 def scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries within their run's requested scope."""
-    _, _, scoped = _scoped(spark, base_dir)
+    _, scoped = _scoped(spark, base_dir)
     return scoped.select(*page_source.ENTRY_COLUMNS)
 
 
 def append_new(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents the earliest load run inserts into the collection."""
-    runs, _, scoped = _scoped(spark, base_dir)
+    runs, scoped = _scoped(spark, base_dir)
     batch = scoped.join(harvest.first_run(runs), "harvest_id", "left_semi")
     return harvest.append_new(batch, tables.read_docs(spark, base_dir)).select(*harvest.DOC_COLUMNS)
 
 
-def _inserted(spark: SparkSession, base_dir: str):
-    runs, scan, scoped = _scoped(spark, base_dir)
-    docs = tables.read_docs(spark, base_dir)
-    return runs, scan, scoped, docs, harvest.ingest_harvests(scoped, docs)
+class Load:
+    """A load into a fresh collection beside the stored documents of a folder, which are only read."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark, self.archives = spark, tables.read_docs(spark, base_dir)
+        self.pages, self.runs = tables.read_pages(spark, base_dir), tables.read_runs(spark, base_dir)
+        root = scratch_path(spark, "load")
+        self.collection, self.summary = loading.open_collection(spark, f"{root}/documents"), f"{root}/summary"
+
+    def run(self, runs: DataFrame) -> DataFrame:
+        return loading.load_runs(self.spark, self.pages, runs, self.collection, self.summary, self.archives)
+
+    def added(self) -> DataFrame:
+        return loading.read_collection(self.spark, self.collection)
 
 
 def ingest_harvests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents every load run inserts when all runs replay in start order."""
-    return _inserted(spark, base_dir)[4].select(*harvest.DOC_COLUMNS)
+    """Documents that a load of all runs, in start order, adds to the collection."""
+    load = Load(spark, base_dir)
+    load.run(load.runs)
+    return load.added()
 
 
 def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Inserted, skipped and failed documents and page outcomes per load run."""
-    runs, scan, scoped, _, inserted = _inserted(spark, base_dir)
-    return harvest.load_summary(scan, scoped, inserted, runs)
+    """Inserted, skipped and failed documents and page outcomes per load run, from a load of all runs."""
+    load = Load(spark, base_dir)
+    return load.run(load.runs)
 
 
 def resume_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents the first restarted run inserts."""
-    runs, _, scoped = _scoped(spark, base_dir)
-    restart = harvest.restart_run(runs).first()
+    """Documents that the first restarted run adds, after a load of the runs that started before it."""
+    load = Load(spark, base_dir)
+    restart = harvest.restart_run(load.runs).first()
     if restart is None:
-        return harvest.as_documents(scoped.limit(0)).select(*harvest.DOC_COLUMNS)
-    docs = tables.read_docs(spark, base_dir)
-    return harvest.resume_harvest(scoped, docs, runs, restart.harvest_id).select(*harvest.DOC_COLUMNS)
+        return load.added()
+    earlier = F.col("started_at") < F.lit(restart.started_at)
+    same_start = (F.col("started_at") == F.lit(restart.started_at)) & (F.col("harvest_id") < restart.harvest_id)
+    load.run(load.runs.where(earlier | same_start))
+    return loading.restart_run(spark, load.pages, load.runs, load.collection, restart.harvest_id, load.archives)
 
 
 def collection_after_harvests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each key of the grown collection: stored copies and inserting run."""
-    _, _, _, docs, inserted = _inserted(spark, base_dir)
-    return harvest.collection_after_harvests(docs, inserted)
+    _, scoped = _scoped(spark, base_dir)
+    docs = tables.read_docs(spark, base_dir)
+    return harvest.collection_after_harvests(docs, harvest.ingest_harvests(scoped, docs))
 
 
 def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page-fetching health of every load run."""
-    return harvest.page_fetch_report(tables.read_pages(spark, base_dir),
+    return harvest.page_fetch_report(page_source.parse_log(tables.read_pages(spark, base_dir)),
                                      tables.read_runs(spark, base_dir))
 
 
+def harvest_from_service(spark: SparkSession, base_dir: str, url: str, **options) -> DataFrame:
+    """Fetches the runs of a folder from the search service and loads what its documents lack."""
+    load = Load(spark, base_dir)
+    return loading.harvest_service(spark, load.runs, url, load.collection, load.summary, load.archives, **options)
+
+
 def resume_point(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each stopped run must restart, and which run resumed it."""
     return harvest.resume_point(tables.read_pages(spark, base_dir),

@@ -14,7 +14,8 @@ another's empty page; the resolution of the log drops pages after a run's first
 
 Options: ``url`` (required: a template with ``{offset}``, ``{limit}`` and ``{taxon}``, whose
 query string carries the scope filters such as presence, coordinates and geospatial issues;
-``http(s)://`` or ``file://``), ``harvest_id``, ``total`` (default 100000), ``resume_from`` (0),
+``http(s)://`` or ``file://``; ``{run}`` and ``{attempt}`` may tell the service which request it is),
+``harvest_id``, ``total`` (default 100000), ``resume_from`` (0),
 ``page_size`` (300), ``taxon`` (212), ``partitions`` (1), ``max_attempts`` (5),
 ``wait_503`` (30), ``wait_timeout`` (20), ``wait_connection`` (15), ``pause`` (1.0 seconds
 between pages), ``request_timeout`` (60).
@@ -28,9 +29,12 @@ import socket
 import time
 import urllib.error
 import urllib.request
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from gridbias.session import materialize
 from gridbias.sources.pages import OFFSET_CAP
 
 PAGE_LOG_SCHEMA = ("fetch_id bigint, harvest_id bigint, page_offset bigint, page_limit int, "
@@ -60,10 +64,14 @@ def _fetch(url: str, timeout: float):
         return None, f"connection: {e}", None
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _has_results(body: str | None) -> bool | None:
     """True/False for a readable page with non-empty/empty results; None if unreadable."""
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_no_constant)
     except (TypeError, ValueError):
         return None
     if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
@@ -111,8 +119,8 @@ class SearchPagesReader(DataSourceReader):
 
     def _page(self, offset: int):
         rows = []
-        url = self.url.format(offset=offset, limit=self.page_size, taxon=self.taxon)
         for attempt in range(1, self.max_attempts + 1):
+            url = self.url.format(offset=offset, limit=self.page_size, taxon=self.taxon, run=self.harvest_id, attempt=attempt)
             status, error, body = _fetch(url, self.request_timeout)
             fetched = dt.datetime.now(dt.timezone.utc)
             fetch_id = ((self.harvest_id * (OFFSET_CAP + 1) + offset) * (self.max_attempts + 1)) + attempt
@@ -151,3 +159,19 @@ class SearchPagesSource(DataSource):
 
 def register(spark) -> None:
     spark.dataSource.register(SearchPagesSource)
+
+
+def fetch_runs(spark, runs: DataFrame, url: str, **options) -> DataFrame:
+    """Fetch the pages of some load runs now; returns the page log, written to shared storage.
+
+    A run's pages are fetched one after another, which spares the service, and runs side by side.
+    ``options`` are those of the source.  Writing the log first means that no later step sends a
+    request again.
+    """
+    register(spark)
+    logs = []
+    for run in runs.orderBy("started_at", "harvest_id").collect():  # one row for each run
+        asked = {"url": url, "harvest_id": run.harvest_id, "total": run.requested_total, "resume_from": run.resume_from,
+                 "page_size": run.page_size, "taxon": run.class_key, **options}
+        logs.append(spark.read.format("search_pages").options(**{k: str(v) for k, v in asked.items()}).load())
+    return materialize(reduce(DataFrame.unionByName, logs, spark.createDataFrame([], PAGE_LOG_SCHEMA)), "fetched_pages")
