@@ -9,7 +9,7 @@ probabilities are learned.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,13 @@ LETTERS = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
 #: Documents per language that the model is fitted on, and rounds of fitting.
 FITTED_ON, ROUNDS = 500, 3
-#: Tokens remembered by one Python worker.
-REMEMBERED = 1_000_000
+#: Tokens remembered by one task.
+REMEMBERED = 500_000
 #: Characters whose probabilities are multiplied before the logarithm is taken, and words scored at once.
-LINK, TOGETHER = 60, 20_000
+LINK, TOGETHER = 60, 10_000
+#: Each character's share of a product is raised by this factor, and no piece is less probable than the
+#: other number, so that the product over a link stays between the least and the largest number there is.
+RAISE, LEAST = 10 ** 4.5, 1e-9
 
 
 def piece_vocabulary(path: str) -> list[str]:
@@ -53,6 +56,12 @@ class Lattice(NamedTuple):
     levels: np.ndarray
 
 
+def links(word: str) -> list[str]:
+    """A word with its start mark, cut into stretches of at most ``LINK`` characters."""
+    word = "▁" + word
+    return [word[at:at + LINK] for at in range(0, len(word), LINK)]
+
+
 class PieceModel:
     """Piece probabilities of several languages, one column for each."""
 
@@ -107,8 +116,14 @@ class PieceModel:
         levels = np.searchsorted(depth[order], np.arange(1, sizes.max() + 2))
         return Lattice(first, last, start[order], end[order], piece[order], levels)
 
+    def chance(self, cuts: Lattice, language: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Probability of each piece, raised by its length."""
+        raised = RAISE ** (cuts.end - cuts.start)
+        found = self.probability[cuts.piece, language]
+        return found * (raised if found.ndim == 1 else raised[:, None])
+
     def forward(self, cuts: Lattice, chance: np.ndarray) -> np.ndarray:
-        """Probability of the characters before each border, summed over all ways to cut them."""
+        """Raised probability of the characters before each border, summed over all ways to cut them."""
         sums = np.zeros((cuts.last[-1] + 1, *chance.shape[1:]))
         sums[cuts.first] = 1
         for begin, stop in zip(cuts.levels[:-1], cuts.levels[1:]):
@@ -119,24 +134,24 @@ class PieceModel:
 
     def fit(self, words: Iterable[tuple[int, str, int]], rounds: int = ROUNDS) -> None:
         """Learn from ``(language, word, count)`` by expectation maximisation."""
-        words = list(words)
+        words = [(language, link, count) for language, word, count in words for link in links(word)]
         parts = []
         for begin in range(0, len(words), TOGETHER):
             language, text, number = zip(*words[begin:begin + TOGETHER])
-            cuts = self.lattice(["▁" + w[:LINK] for w in text])
+            cuts = self.lattice(text)
             owner = np.searchsorted(cuts.last, cuts.start)
             parts.append((cuts, np.array(language)[owner], np.array(number, np.float64)))
         for _ in range(rounds):
             counts = np.full(self.probability.shape, 0.01)
             for cuts, language, number in parts:
-                chance = self.probability[cuts.piece, language]
+                chance = self.chance(cuts, language)
                 ahead = self.forward(cuts, chance)
                 behind = np.zeros(len(ahead))
                 behind[cuts.last] = number / ahead[cuts.last]
                 for begin, stop in zip(cuts.levels[-2::-1], cuts.levels[:0:-1]):
                     np.add.at(behind, cuts.start[begin:stop], chance[begin:stop] * behind[cuts.end[begin:stop]])
                 np.add.at(counts, (cuts.piece, language), ahead[cuts.start] * chance * behind[cuts.end])
-            self.probability = counts / counts.sum(0)
+            self.probability = np.maximum(counts / counts.sum(0), LEAST)
         self.forget()
 
     def learn(self, tokens: set[str]) -> None:
@@ -146,17 +161,17 @@ class PieceModel:
         new = list(tokens.difference(self.known))
         for begin in range(0, len(new), TOGETHER):
             part = new[begin:begin + TOGETHER]
-            owner, links = [], []
+            owner, chain = [], []
             for i, token in enumerate(part):
                 for word in [token] if token.isalpha() else LETTERS.findall(token):
-                    word = "▁" + word
-                    for at in range(0, len(word), LINK):  # a chain of factors, so that endless words don't underflow
-                        owner.append(i)
-                        links.append(word[at:at + LINK])
+                    found = links(word)
+                    owner += [i] * len(found)
+                    chain += found
             total = np.zeros((len(part), len(self.languages)))
-            for at in range(0, len(links), TOGETHER):
-                cuts = self.lattice(links[at:at + TOGETHER])
-                np.add.at(total, owner[at:at + TOGETHER], np.log(self.forward(cuts, self.probability[cuts.piece])[cuts.last]))
+            for at in range(0, len(chain), TOGETHER):
+                cuts = self.lattice(chain[at:at + TOGETHER])
+                logs = np.log(self.forward(cuts, self.chance(cuts))[cuts.last]) - ((cuts.last - cuts.first) * np.log(RAISE))[:, None]
+                np.add.at(total, owner[at:at + TOGETHER], logs)
             while len(self.known) + len(part) > len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
             self.scores[len(self.known):len(self.known) + len(part)] = total
@@ -216,14 +231,19 @@ def has_letter(text: Column) -> Column:
 
 
 def language_of(text: Column, model: PieceModel) -> Column:
-    """``struct<lang_pred, score>`` of a whole text; NULL or a text without a letter is ``und`` with score 0."""
+    """``struct<lang_pred, score>`` of a whole text; NULL or a text without a letter is ``und`` with score 0.
+
+    Runs of letters may be of any length and in any script.
+    """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)  # vocabulary times languages: a few megabytes
 
     @F.arrow_udf("lang_pred string, score double")
-    def judge(texts: pa.Array) -> pa.Array:
-        found = shared.value.predict([t or "" for t in texts.to_pylist()])
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                                          names=["lang_pred", "score"])
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = shared.value.predict([t or "" for t in texts.to_pylist()])
+            yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                                             names=["lang_pred", "score"])
+        shared.value.forget()  # the worker lives on, and so would the words
 
     return judge.asNondeterministic()(text)
 

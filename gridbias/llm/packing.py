@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -24,9 +25,6 @@ from gridbias.llm.common import slices, text_rows
 from gridbias.llm.tokens import file_encoder
 from gridbias.session import materialize
 
-#: Emptiest kinds of bin that the local search tries to drain before it gives up.
-PATIENCE = 40
-
 Bins = Counter  # sorted tuple of piece lengths -> number of such bins
 
 
@@ -51,37 +49,46 @@ def best_fit(histogram: dict[int, int], capacity: int) -> Bins:
     return Counter({tuple(sorted(k)): n for kinds in open_bins.values() for k, n in kinds.items() if k})
 
 
-def _gain(full: tuple, empty: tuple, free: int) -> tuple[tuple, tuple] | None:
-    """Pieces to swap out of the fuller bin and into it, so that it gains most without overflow."""
+@lru_cache(maxsize=10_000)
+def _offers(empty: tuple) -> tuple[int, dict[int, tuple]]:
+    """Pieces that can leave a bin, one or two at a time, by their length; also as the set bits of a number."""
+    distinct = sorted(set(empty))
+    found = {a: (a,) for a in distinct}
+    for i, a in enumerate(distinct):
+        for b in distinct[i if empty.count(a) > 1 else i + 1:]:
+            found.setdefault(a + b, (a, b))
+    return sum(1 << length for length in found), found
+
+
+def _gain(full: tuple, offers: int, free: int) -> tuple[int, int] | None:
+    """Length to swap out of the fuller bin (0: none) and length to take, so that it gains most without overflow."""
     best, found = 0, None
-    ones = [(b,) for b in set(empty)]
-    pairs = {tuple(sorted((a, b))) for i, a in enumerate(empty) for b in empty[i + 1:]} if len(empty) < 40 else set()
-    for out in [(), *((a,) for a in set(full))]:
-        for into in [*ones, *(pairs if out else ())]:
-            gain = sum(into) - sum(out)
-            if best < gain <= free:
-                best, found = gain, (out, into)
+    for out in (0, *set(full)):
+        fitting = offers >> (out + 1) & ((1 << free) - 1)  # what is longer by 1 to ``free`` tokens
+        if fitting.bit_length() > best:
+            best, found = fitting.bit_length(), (out, out + fitting.bit_length())
     return found
 
 
-def local_search(bins: Bins, capacity: int, patience: int = PATIENCE) -> Bins:
+def local_search(bins: Bins, capacity: int) -> Bins:
     """Move or exchange pieces (one for one, two for one) between underfull bins.
 
     Each step takes space from an emptier bin and fills a fuller one, which raises the sum of
     squared fills; a bin that loses its last piece is gone.  Ends when the number of bins meets
-    the lower bound or no step improves on the ``patience`` emptiest kinds of bin.
+    the lower bound or no step improves on any two bins.
     """
     bins = Counter(bins)
     least = -(-sum(sum(k) * n for k, n in bins.items()) // capacity)
     while sum(bins.values()) > least:
         underfull = sorted((k for k in bins if sum(k) < capacity), key=lambda k: (sum(k), k))
         step = None
-        for i, empty in enumerate(underfull[:patience]):
+        for i, empty in enumerate(underfull):
+            offers, pieces = _offers(empty)
             for full in reversed(underfull[i:]):
                 if full == empty and bins[full] < 2:
                     continue
-                if swap := _gain(full, empty, capacity - sum(full)):
-                    step = full, empty, swap
+                if swap := _gain(full, offers, capacity - sum(full)):
+                    step = full, empty, ((swap[0],) if swap[0] else (), pieces[swap[1]])
                     break
             if step:
                 break

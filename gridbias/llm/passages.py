@@ -31,7 +31,7 @@ from gridbias.llm.common import MIX, blobs, deal, pack, unpack
 #: Bytes of an anchor.
 ANCHOR = 24
 #: Bytes of text handled together by one task, at about this size.
-CHUNK = 24_000_000
+CHUNK = 16_000_000
 #: Stands for what lies outside a text; UTF-8 never holds it.
 OUTSIDE = 255
 #: Strings around an anchor that occurs more often than this are dealt out by their neighbouring bytes too.

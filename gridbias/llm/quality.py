@@ -61,7 +61,7 @@ def _repeated(words: Column) -> Column:
 def count_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts that the rules look at, for every whole text; a NULL text has none of anything."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(r"^[\x20\x09-\x0D]*$"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = let(words_of(text), lambda w: F.struct(
         F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
         _repeated(w).alias("n_repeat_words"), F.size(F.array_distinct(w)).alias("n_distinct_words")))
@@ -85,7 +85,11 @@ class Rule:
 
 
 def default_rules() -> list[Rule]:
-    """Each weakness is seen by two rules, so that the rules can confirm each other."""
+    """Each weakness is seen by two rules, so that the rules can confirm each other.
+
+    Only the length speaks for a document.  The absence of a weakness is no vote: most documents lack
+    most weaknesses, and so many votes for them would outweigh the few against them.
+    """
     words, chars = F.nullif("n_words", F.lit(0)), F.nullif("word_chars", F.lit(0))
     return [
         Rule("length", F.col("n_words") < 5, F.col("n_words") >= 50),

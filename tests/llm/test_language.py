@@ -29,6 +29,17 @@ def test_forward_sums_all_segmentations():
     assert model.predict(["x" * 5000])[0][0] in ("x", "y")
 
 
+def test_words_are_learned_to_their_end_and_unlearned_scripts_keep_a_score():
+    pieces = ["a", "b", "c", "▁"]
+    model = language.PieceModel(["x", "y"], pieces)
+    model.fit([(0, "a" * 70 + "b" * 70, 40), (1, "a" * 70 + "c" * 70, 40)])  # they differ only after 70 letters
+    assert model.predict(["bb", "cc"])[0][0] == "x" and model.predict(["cc"])[0][0] == "y"
+    model.fit([(0, "ab", 10 ** 7), (1, "ac", 10 ** 7)])
+    for text in ("ab " * 5 + "ก" * 60, "中" * 3000, "ac " + "ก" * 100_000):
+        found, score = model.predict([text])[0]
+        assert found in ("x", "y") and 0 < score <= 1, text[:20]
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

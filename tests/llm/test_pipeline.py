@@ -28,7 +28,7 @@ def test_stages(spark, odd):
     assert kept["language"] == [-1, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11]
     assert kept["exact_copies"] == [-1, 3, 5, 6, 7, 8, 9, 10, 11]
     assert -1 in kept["repeated_passages"]
-    assert set(kept["near_copies"]) <= set(kept["exact_copies"])
+    assert set(kept["near_copies"]) <= set(kept["exact_copies"]) - {6}  # 6 is 5 with one more word
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert texts[8] == "two " and 9 not in texts
     packed = pipeline.pack_sequences(spark, docs, "")
@@ -41,6 +41,20 @@ def test_texts_without_a_letter_are_rejected_without_labels_too(spark, odd):
     assert sorted(i if i is not None else -1 for i in kept) == [-1, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_language_model_names_and_rejects_documents(spark):
+    """Made-up documents in two languages; one text is the same in both, and some have no label."""
+    german, english = "der hund und die katze sind nicht im haus", "the dog and the cat are not in this house"
+    rows = [(i, f"{german} {i}", "de") for i in range(30)] + [(100 + i, f"{english} {i}", "en") for i in range(30)]
+    rows += [(200, german, None), (201, english, None), (202, "12", None), (203, english, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in pipeline.keep_languages(spark, docs, "").collect()}
+    assert len(found) == 63 and 202 not in found
+    assert (found[200], found[201], found[203]) == ("de", "en", "de")
+    three = docs.where("lang = 'de'").unionByName(docs.where("lang = 'de'").withColumn("lang", F.lit("nl"))) \
+        .unionByName(docs.where("lang = 'de'").withColumn("lang", F.lit("da")))
+    assert pipeline.keep_languages(spark, three, "").count() == 0  # three languages fit equally well
+
+
 def test_no_documents(spark, odd):
     docs = odd.limit(0)
     for _, stage in pipeline.STAGES:

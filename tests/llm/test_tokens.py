@@ -95,6 +95,17 @@ def test_local_search_drains_bins_that_best_fit_leaves():
     assert sum(packing.local_search(packing.best_fit(histogram, 10), 10).values()) == 2
 
 
+def test_search_looks_at_every_bin_and_piece():
+    # Only the 51st of these bins can give a piece away, and it holds 45 small ones.
+    many = packing.Counter({(40 + i, 41 + i): 1 for i in range(0, 100, 2)})
+    crowded = tuple(sorted([3] * 44 + [100]))
+    better = packing.local_search(packing.Counter({crowded: 1, (994,): 1, (770,): 1}), 1000)
+    assert sum(better.values()) == 2
+    total = sum(sum(k) for k in many)
+    found = packing.local_search(many, 300)
+    assert sum(sum(k) * n for k, n in found.items()) == total and all(sum(k) <= 300 for k in found)
+
+
 def least_bins(lengths: np.ndarray, capacity: int) -> int:
     """Lower bound: long pieces need a bin each, and mid-sized ones can't share the room they leave."""
     def bound(k):
