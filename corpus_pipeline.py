@@ -19,6 +19,8 @@ from gridbias.llm.common import read_documents
 from gridbias.llm.tokens import tokenizer_path
 from gridbias.session import materialize
 
+#: Least probability of a document's language.
+SURE = 0.5
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -39,12 +41,18 @@ def with_keys(stage: Stage) -> Stage:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents in no language: those without any letter."""
+    """Name the language of documents without a label, and reject those that are in none.
+
+    Rejected are texts that are NULL or have no letter, and texts whose language is less probable
+    than ``SURE``, which fit several languages alike.  Repeated rows are judged alike.  If nothing is
+    labelled there is nothing to tell languages by, and any text with a letter stays.
+    """
     model = language.fit_languages(docs, tokenizer_path("piece_bpe_32k.model"))
-    if not model.languages:  # nothing is labelled, so there is nothing to tell languages by
+    if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
     found = docs.select(F.struct(*docs.columns).alias("row"), language.language_of(F.col("text"), model).alias("found"))
-    return found.where(F.col("found.lang_pred") != language.NO_LANGUAGE).select("row.*")
+    kept = found.where((F.col("found.lang_pred") != language.NO_LANGUAGE) & (F.col("found.score") >= SURE))
+    return kept.select("row.*", "found.lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 @with_keys
