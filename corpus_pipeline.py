@@ -40,6 +40,11 @@ def with_keys(stage: Stage) -> Stage:
     return run_stage
 
 
+def rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose id is among the kept ones; joined by sorting at every size, since both sides grow alike."""
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Name the language of documents without a label, and reject those that are in none.
 
@@ -59,7 +64,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of equal texts, and one row of it."""
     kept = materialize(exact.exact_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id"), "unique_texts")
-    left = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    left = rows_of(docs, kept)
     repeated = kept.groupBy("doc_id").count().where("count > 1").limit(1).count()
     return left.dropDuplicates(["doc_id", "text"]) if repeated else left
 
@@ -69,7 +74,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = simhash.near_duplicates(docs, within=2, shingle=3)
     kept = materialize(groups.where("id = component_id").select(F.col("id").alias("doc_id")), "group_heads")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return rows_of(docs, kept)
 
 
 @with_keys
