@@ -1,7 +1,7 @@
 """Encode whole texts with a tokenizer file.
 
-Byte-level tokenizers go through a fast implementation of byte-pair merges that takes whole texts.
-Others are cut at the single spaces between two words, which no merge crosses, and the ids of the
+Byte-level tokenizers, and those that mark the ends of words, go through a fast implementation of
+byte-pair merges that takes whole texts.  Others are cut at the single spaces between two words, which no merge crosses, and the ids of the
 chunks are concatenated.  Natural text repeats its words, so most chunks come from a bounded memory
 of chunks met before; only new ones reach the tokenizer.  Runs of white space are never cut,
 because their ids depend on the whole run.
@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import pairwise
+from unicodedata import category, normalize
 
 import numpy as np
 
@@ -22,10 +22,8 @@ import numpy as np
 GAP = re.compile(r" (?<=\S )(?=\S)")
 #: Chunks remembered by one Python worker, about 200 bytes each.
 REMEMBERED = 1_000_000
-#: A space and a word of Latin characters, each of which has one lower-case form and no parts to compose.
-LATIN_WORD = re.compile(r" [!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]+")
-#: Steps of a normalizer that at most put such a word in lower case.
-PLAIN_STEPS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+#: Normalizer of tokenizers that compose characters, drop white space and lower letters, in this order.
+WORD_STEPS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 #: How byte-level tokenizers with ``use_regex`` cut a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -62,15 +60,19 @@ class ChunkedEncoder:
         return packed
 
 
+def byte_letters() -> dict[str, int]:
+    """How byte-level files write each byte: as itself if it is printable, or else as a character from U+0100 on."""
+    shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+
+
 class ByteLevelEncoder:
     """Ids of a byte-level tokenizer, from the ranks that its vocabulary holds."""
 
     def __init__(self, vocabulary: dict[str, int]):
         import tiktoken
 
-        # Byte-level files write each byte as a printable character: itself, or else one from U+0100 on.
-        shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-        letters = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         self.encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
@@ -79,6 +81,41 @@ class ByteLevelEncoder:
         return [np.array(self.encoding.encode_ordinary(t), "<u4").tobytes() for t in texts]
 
 
+class WordEndEncoder:
+    """Ids of a tokenizer that lowers texts, drops white space and marks the ends of words.
+
+    Words get a zero byte for their end mark.  The vocabulary ranks last letters before all merges,
+    so each finds its mark first.  Texts that hold a zero byte themselves, letters whose lower case
+    depends on the place in a word, or characters that Python doesn't know yet go to ``others``.
+    """
+
+    def __init__(self, vocabulary: dict[str, int], suffix: str, split: str, others: ChunkedEncoder):
+        import regex
+        import tiktoken
+
+        letters = byte_letters()
+        ranks = {}
+        for token, i in vocabulary.items():
+            ends = token.endswith(suffix) and token != suffix
+            ranks[bytes(letters[c] for c in (token.removesuffix(suffix) if ends else token)) + b"\0" * ends] = i
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        self.others = others
+        unknown = "".join(chr(c) for c in range(0x10000) if category(chr(c)) == "Cn")
+        self.odd, self.far = re.compile(f"[\0\u03a3\u0130{re.escape(unknown)}]"), re.compile("[\U00010000-\U0010ffff]")
+
+    def pack(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        return [self.others.pack([t])[0] if self.is_odd(t) else self._pack(t) for t in texts]
+
+    def is_odd(self, text: str) -> bool:
+        return bool(self.odd.search(text) or self.far.search(text) and any(category(c) == "Cn" for c in set(text)))
+
+    def _pack(self, text: str) -> bytes:
+        words = self.words.findall(normalize("NFC", text).lower())
+        return np.array(self.encoding.encode_ordinary("\0".join([*words, ""])), "<u4").tobytes()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -92,15 +129,15 @@ def is_byte_level(model: dict) -> bool:
 
 
 @lru_cache(maxsize=4)
-def file_encoder(path: str) -> ChunkedEncoder | ByteLevelEncoder:
+def file_encoder(path: str) -> ChunkedEncoder | ByteLevelEncoder | WordEndEncoder:
     """Encoder for a ``tokenizers`` JSON file; one for each Python worker.
 
     Special tokens that occur in a text are encoded as ordinary text.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
+    special = {t["content"] for t in model["added_tokens"] if t["special"]}
     if is_byte_level(model):
-        special = {t["content"] for t in model["added_tokens"] if t["special"]}
         return ByteLevelEncoder({t: i for t, i in model["model"]["vocab"].items() if t not in special})
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -108,35 +145,15 @@ def file_encoder(path: str) -> ChunkedEncoder | ByteLevelEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    normalizer = tokenizer.normalizer
-    suffix = model["model"].get("end_of_word_suffix")
-    pieces = (model["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-    ends = np.zeros(tokenizer.get_vocab_size(), bool)
-    ends[[i for t, i in tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_joined(words: list[str]) -> list[bytes]:
-        """Ids of lower-case Latin words, encoded as one text and cut after each word's last piece."""
-        import regex
-
-        cut = regex.compile(pieces["pattern"]["Regex"])
-        number = np.fromiter((len(cut.findall(w)) for w in words), np.int64, len(words))
-        packed = b"".join(encode(["".join(words[begin:begin + 1000]) for begin in range(0, len(words), 1000)]))
-        stops = np.append(0, np.flatnonzero(ends[np.frombuffer(packed, "<u4")]) + 1)[np.append(0, np.cumsum(number))] * 4
-        return [packed[a:b] for a, b in pairwise(stops.tolist())]
-
-    def encode_lowered(texts: list[str]) -> Iterable[bytes]:
-        plain = [LATIN_WORD.fullmatch(t) is not None for t in texts]
-        tokenizer.normalizer = None
-        words = iter(encode_joined([t.lower() for t, p in zip(texts, plain) if p]))
-        tokenizer.normalizer = normalizer
-        others = iter(encode([t for t, p in zip(texts, plain) if not p]))
-        return (next(words if p else others) for p in plain)
-
-    # Python lowers Latin words much faster than the normalizer, which tracks every character.
-    steps = json.loads(normalizer.__getstate__()).get("normalizers", []) if normalizer else []
-    lowers = {"type": "Lowercase"} in steps and all(step in PLAIN_STEPS for step in steps)
-    joins = suffix and pieces.get("type") == "Split" and pieces["behavior"] == "Removed" and pieces["invert"]
-    return ChunkedEncoder(encode_lowered if lowers and joins else encode)
+    chunked = ChunkedEncoder(encode)
+    merges, steps = model["model"], (model["normalizer"] or {}).get("normalizers", [])
+    cut = (model["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    plain = steps == WORD_STEPS and len(cut) == 2 and cut[0]["type"] == "Split" and cut[0]["invert"] and cut[0]["behavior"] == "Removed"
+    if plain and merges["end_of_word_suffix"] and cut[1] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}:
+        return WordEndEncoder({t: i for t, i in merges["vocab"].items() if t not in special}, merges["end_of_word_suffix"],
+                              cut[0]["pattern"]["Regex"], chunked)
+    return chunked

@@ -2,6 +2,7 @@
 
 import base64
 import os
+import random
 from collections import defaultdict
 from zlib import crc32
 
@@ -11,7 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from gridbias.llm import bpe, packing, token_files
-from gridbias.llm.tokens import tokenizer_path
+from gridbias.llm.tokens import file_encoder, tokenizer_path
 from gridbias.session import scratch_path
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,6 +55,18 @@ def test_token_files_hold_every_id_in_document_order(spark, docs):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_whole_texts_encode_as_the_library_does(name):
+    """Made-up texts of every kind of character, known to Unicode or not, alone and mixed."""
+    draw = random.Random(4)
+    some = [chr(c) for c in (*range(0x600), *range(0x600, 0x3000, 7), *range(0xA640, 0xA800, 3), *range(0x1F300, 0x1F700, 9), 0x10FFF, 0xAC01)]
+    texts = [f"A {c} b X{c}y {c}{c}'S" for c in some] + ["".join(draw.choices(some[:400] + [" ", "\n"] * 40, k=80)) for _ in range(500)]
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    tokenizer.encode_special_tokens = True
+    for text, found in zip(texts, file_encoder(tokenizer_path(name)).pack(texts), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def check_sequences(rows, capacity):
     bins = defaultdict(list)
     for r in rows:
