@@ -81,6 +81,13 @@ class ByteLevelEncoder:
         return [np.array(self.encoding.encode_ordinary(t), "<u4").tobytes() for t in texts]
 
 
+def characters(kind: str) -> str:
+    """All characters up to U+FFFF whose category starts with ``kind``, as ranges of a regular expression."""
+    inside = [category(chr(c)).startswith(kind) for c in range(0x10000)] + [False]
+    borders = [c for c in range(0x10001) if inside[c] != inside[c - 1]]
+    return "".join(f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in zip(borders[::2], borders[1::2]))
+
+
 class WordEndEncoder:
     """Ids of a tokenizer that lowers texts, drops white space and marks the ends of words.
 
@@ -99,21 +106,28 @@ class WordEndEncoder:
             ends = token.endswith(suffix) and token != suffix
             ranks[bytes(letters[c] for c in (token.removesuffix(suffix) if ends else token)) + b"\0" * ends] = i
         self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
-        self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.others = others
-        unknown = "".join(chr(c) for c in range(0x10000) if category(chr(c)) == "Cn")
-        self.odd, self.far = re.compile(f"[\0\u03a3\u0130{re.escape(unknown)}]"), re.compile("[\U00010000-\U0010ffff]")
+        self.all_words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        # The standard engine is faster, but has no classes of letters; they are listed up to U+FFFF.
+        kinds = {r"\p{L}": "L", r"\p{N}": "N"}
+        spaces = "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x10000)))))
+        for name, kind in kinds.items():
+            split = split.replace(name, characters(kind))
+        self.words = re.compile(split.replace(r"\s", re.escape(spaces)))
+        self.odd = re.compile(f"[\0\u03a3\u0130{characters('Cn')}\U00010000-\U0010ffff]")
 
     def pack(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        return [self.others.pack([t])[0] if self.is_odd(t) else self._pack(t) for t in texts]
+        return [self._pack(t, self.words) if not self.odd.search(t) else self._pack_odd(t) for t in texts]
 
-    def is_odd(self, text: str) -> bool:
-        return bool(self.odd.search(text) or self.far.search(text) and any(category(c) == "Cn" for c in set(text)))
+    def _pack(self, text: str, words) -> bytes:
+        found = words.findall(normalize("NFC", text).lower())
+        return np.array(self.encoding.encode_ordinary("\0".join([*found, ""])), "<u4").tobytes()
 
-    def _pack(self, text: str) -> bytes:
-        words = self.words.findall(normalize("NFC", text).lower())
-        return np.array(self.encoding.encode_ordinary("\0".join([*words, ""])), "<u4").tobytes()
+    def _pack_odd(self, text: str) -> bytes:
+        if any(c in "\0\u03a3\u0130" or category(c) == "Cn" for c in set(text)):
+            return self.others.pack([text])[0]
+        return self._pack(text, self.all_words)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
