@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The integer bin columns hold bins in this range; a coordinate beyond it has no bin.
 INT_MIN, INT_MAX = -2**31, 2**31 - 1
-MAX_BOXES = 10_000
+#: Boxes tested by one CASE expression; more are searched in a list.
+FOLDED_BOXES = 100
 
 
 def _col(c) -> Column:
@@ -51,29 +54,27 @@ def grid_label(lat_bin, lon_bin) -> Column:
 
 
 def load_boxes(boxes: DataFrame, max_order: int | None = None) -> list[tuple]:
-    """Read the ordered continent boxes into a list.
-
-    The box table is a small fixed lookup; reading more than ``MAX_BOXES`` rows is refused so
-    the folded expression stays bounded.
-    """
+    """The ordered continent boxes as a list; a lookup table that doesn't grow with the observations."""
     df = boxes
     if max_order is not None:
         df = df.where(F.col("box_order") <= max_order)
-    rows = (df.select("box_order", "continent", "lat_bin_min", "lat_bin_max",
-                      "lon_bin_min", "lon_bin_max")
-            .orderBy("box_order").limit(MAX_BOXES + 1).collect())
-    if len(rows) > MAX_BOXES:
-        raise ValueError(f"more than {MAX_BOXES} continent boxes")
+    rows = df.select("box_order", "continent", "lat_bin_min", "lat_bin_max", "lon_bin_min", "lon_bin_max").orderBy("box_order").collect()
     return [tuple(r) for r in rows]
 
 
 def continent_of(lat_bin, lon_bin, boxes: list[tuple], other: str = "Other") -> Column:
     """First box (lowest order) whose inclusive bounds contain both bins, else ``other``.
 
-    Folding the boxes into one CASE expression keeps the lookup inside generated code
-    instead of a join.
+    Folding a few boxes into one CASE expression keeps the lookup inside generated code
+    instead of a join; many boxes become a constant list that is searched in order.
     """
     la, lo = _col(lat_bin), _col(lon_bin)
+    if len(boxes) > FOLDED_BOXES:
+        kind = "array<struct<name: string, south: int, north: int, west: int, east: int>>"
+        keys = ("name", "south", "north", "west", "east")
+        listed = F.from_json(F.lit(json.dumps([dict(zip(keys, b[1:])) for b in boxes])), kind)
+        found = F.filter(listed, lambda b: la.between(b.south, b.north) & lo.between(b.west, b.east))
+        return F.coalesce(F.get(found, F.lit(0))["name"], F.lit(other))
     expr = None
     for _order, name, la_min, la_max, lo_min, lo_max in boxes:
         cond = la.between(la_min, la_max) & lo.between(lo_min, lo_max)

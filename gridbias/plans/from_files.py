@@ -442,15 +442,19 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 37 checks over layers built once: silver and the (small) dimensions are written
-    to shared storage, so each check reads a stored table instead of rebuilding it."""
+    to shared storage, so each check reads a stored table instead of rebuilding it.
+
+    A failed check fails the run: it raises ``QualityCheckFailed``.
+    """
     lay = Layers(spark, base_dir, persist_silver=True)
-    dims = {name: materialize(df, name) for name, df in (
-        ("dim_species", lay.dim_species), ("dim_geography", lay.dim_geography),
-        ("dim_date", lay.dim_date))}
-    cells = metrics.cell_table(lay.fact, dims["dim_geography"])
-    return quality.quality_report({
-        "silver_occurrences": lay.silver, "stg_occurrences": lay.staging,
-        **dims, "fact_observations": lay.fact, "bias_metrics": metrics.bias_metrics(cells)})
+    report = materialize(quality.quality_report({
+        "silver_occurrences": lay.silver, "stg_occurrences": lay.staging, "dim_species": lay.dim_species,
+        "dim_geography": lay.dim_geography, "dim_date": lay.dim_date, "fact_observations": lay.fact,
+        "bias_metrics": lay.bias_metrics}), "quality_report")
+    failed = quality.failing(report)
+    if failed:
+        raise quality.QualityCheckFailed(f"{failed} quality checks failed")
+    return report
 
 
 def _catalog(spark: SparkSession) -> refresh.Catalog:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridbias import schemas
 from gridbias.operators import clean
+from gridbias.streaming.state import read_or_empty
 
 MARKS_SCHEMA = "version bigint, mark timestamp"
 
@@ -31,11 +32,8 @@ class SilverStore:
         return f"{self.root}/silver/version={version}"
 
     def current(self) -> tuple[int, dt.datetime] | None:
-        try:
-            marks = self.spark.read.schema(MARKS_SCHEMA).parquet(f"{self.root}/marks")
-        except Exception:
-            return None
-        row = marks.orderBy(F.col("version").desc()).limit(1).first()
+        marks = read_or_empty(self.spark, f"{self.root}/marks", MARKS_SCHEMA)
+        row = marks.orderBy(F.col("version").desc(), F.col("mark").desc()).limit(1).first()
         return None if row is None else (int(row.version), row.mark)
 
     def silver(self) -> DataFrame:
@@ -44,10 +42,12 @@ class SilverStore:
             raise RuntimeError("silver has not been built yet")
         return self.spark.read.parquet(self._version_path(cur[0]))
 
+    def _record(self, version: int, mark) -> None:
+        self.spark.createDataFrame([(version, mark)], MARKS_SCHEMA).write.mode("append").parquet(f"{self.root}/marks")
+
     def _commit(self, df: DataFrame, version: int, mark) -> DataFrame:
         df.write.mode("overwrite").parquet(self._version_path(version))
-        (self.spark.createDataFrame([(version, mark)], MARKS_SCHEMA)
-         .write.mode("append").parquet(f"{self.root}/marks"))
+        self._record(version, mark)
         return self.spark.read.parquet(self._version_path(version))
 
     def build(self, bronze: DataFrame, mark: dt.datetime) -> DataFrame:
@@ -56,12 +56,20 @@ class SilverStore:
         return self._commit(clean.bronze_to_silver(older), 0, mark)
 
     def refresh(self, bronze: DataFrame) -> DataFrame:
-        """Merge rows ingested after the current mark; returns the new silver version."""
+        """Merge rows ingested after the current mark; returns the silver version that then holds.
+
+        The mark moves past invalid rows too, so that they are read only once; if all new rows are
+        invalid, silver stays as it is.
+        """
         version, mark = self.current()
-        newer = clean.quality_filter(bronze.where(F.col("_ingested_at") > F.lit(mark)))
-        newest = newer.agg(F.max("_ingested_at")).first()[0]
+        rows = bronze.where(F.col("_ingested_at") > F.lit(mark))
+        newer = clean.quality_filter(rows)
+        newest, valid = rows.agg(F.max("_ingested_at"), F.count_if(clean.passes_quality())).first()
         if newest is None:
             return self.silver()
+        if not valid:
+            self._record(version, newest)
+            return self.silver()
         merged = merge_into_silver(self.silver(), newer)
         return self._commit(merged, version + 1, newest)
 

@@ -1,5 +1,6 @@
 """Weekly history, balanced samples, polygons and gaps against plain-Python versions and their laws."""
 
+import datetime as dt
 import os
 import random
 import statistics
@@ -8,9 +9,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gridbias.functions import geo
 from gridbias.operators import clean, gaps, polygons, resolution, sampling
 from gridbias.operators.report_sql import BIAS_METRICS_SQL
-from gridbias.plans import from_files
+from gridbias.plans import from_files, incremental
+from gridbias.streaming.state import read_or_empty
 from tests.compare import duck
 from tests.conftest import data_root
 
@@ -133,3 +136,43 @@ def test_only_cells_on_a_border_keep_edges(spark):
                                    "place int, name string, corners array<struct<lat: double, lon: double>>")
     cells = polygons.polygon_index(shapes).selectExpr("row", "column", "candidates[0].edges IS NULL AS whole").collect()
     assert {(r.row, r.column) for r in cells if r.whole} == {(a, b) for a in range(1, 9) for b in range(1, 9)}
+
+
+def test_any_number_of_boxes(spark):
+    """Made-up boxes: each cell lies in many, and the first one that fits wins."""
+    boxes = [(i, f"box {i}", -90 + i % 37 * 5, 85, -180 + i % 71 * 5, 175) for i in range(12_000, 0, -1)]
+    boxes.sort()
+    cells = gaps.world_cells(spark).select("lat_bin", "lon_bin", geo.continent_of("lat_bin", "lon_bin", boxes).alias("few"),
+                                           geo.continent_of("lat_bin", "lon_bin", boxes[:90]).alias("first")).collect()
+    for r in cells[::7]:
+        for found, some in ((r.few, boxes), (r["first"], boxes[:90])):
+            assert found == next((b[1] for b in some if b[2] <= r.lat_bin <= b[3] and b[4] <= r.lon_bin <= b[5]), "Other")
+
+
+def test_mark_passes_invalid_rows_and_broken_state_is_an_error(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.001")
+    docs = from_files.raw_to_bronze(spark, base)
+    marks = docs.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
+    store = incremental.SilverStore(spark, str(tmp_path / "silver"))
+    built = store.build(docs, marks[1]).count()
+    later = marks[1] + dt.timedelta(days=1)
+    invalid = docs.limit(3).withColumns({"species": F.lit(None).cast("string"), "_ingested_at": F.lit(later)})
+    assert store.refresh(docs.unionByName(invalid)).count() == built
+    assert store.current() == (0, later)
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"no parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer|schema"):
+        read_or_empty(spark, str(tmp_path / "broken"), "version bigint").collect()
+
+
+def test_star_reports_leave_the_fact_where_it_is(spark):
+    """With a size limit between the dimensions and the fact, no plan deals the fact out by cell."""
+    base = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60k")
+    try:
+        for report in (from_files.monthly_by_continent, from_files.monthly_distribution, from_files.sampling_effort_by_decade):
+            plan = report(spark, base)._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning(geo_key" not in plan and "BroadcastHashJoin" in plan, report.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
