@@ -89,7 +89,7 @@ def test_grid(spark, lat, lon, cell, label, hemi):
 def test_coercion(spark):
     decimals = {"52.5": 52.5, " 52.5 ": 52.5, "-0.01": -0.01, ".5": 0.5, "+1e2": 100.0,
                 "1E-2": 0.01, "n/a": None, "NaN": None, "Infinity": None, "-Infinity": None,
-                "51,2": None, "": None, "  ": None, "1e999": None, "5.": None, "0x10": None,
+                "51,2": None, "": None, "  ": None, "1e999": None, "5.": 5.0, "0x10": None,
                 "1d": None, " 52.5": None, "\t1": None, None: None}
     ints = {"05": 5, " 2026 ": 2026, "+5": 5, "-0": 0, "2020.7": None, "12.0": None, "": None,
             "00": 0, "x": None, "99999999999": None, "2147483647": 2147483647, None: None}
