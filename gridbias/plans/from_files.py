@@ -16,8 +16,8 @@ from gridbias import schemas
 from gridbias.functions import geo, text
 from gridbias.functions.geo import load_boxes
 from gridbias.operators import (clean, gaps, harvest, history, metrics, polygons, quality, resolution, sampling,
-                                warehouse)
-from gridbias.plans import incremental, loading, refresh
+                                species, warehouse)
+from gridbias.plans import corrections, incremental, loading, refresh, repair
 from gridbias.plans.layers import Layers
 from gridbias.session import checkpoint_root, materialize, scratch_path
 from gridbias.sources import pages as page_source
@@ -648,3 +648,33 @@ def species_range_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     s = metrics.stats_literals(metrics.global_stats(lay.cells))
     category = metrics.bias_category(F.col("total_observations"), s["p25"], s["p50"], s["p75"])
     return gaps.species_range_coverage(lay.staging, lay.cells.select("grid_cell", category.alias("bias_category")))
+
+
+# ---- species, repairs and corrections ---------------------------------------------------------------
+
+def species_reporting_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the visits to each species' range that recorded it, by year."""
+    return species.reporting_rates(Layers(spark, base_dir).staging)
+
+
+def likely_missing_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species recorded next to a cell but never in it, as a search list for observers."""
+    return species.likely_missing(Layers(spark, base_dir).staging)
+
+
+def species_range_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extent of each species' range and the area that it occupies."""
+    return species.range_size(Layers(spark, base_dir).staging)
+
+
+def repair_rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that silver rejects, repaired or quarantined with their reasons; both are stored."""
+    found = repair.store_repairs(_catalog(spark), tables.read_docs(spark, base_dir))
+    return found.select("_id", schemas.KEY, "outcome", "reasons", *schemas.DOUBLE_FIELDS, "year", "month")
+
+
+def incremental_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the captured pages that are new or were corrected since they were stored, taken into the collection."""
+    collection = corrections.CorrectedCollection(spark, scratch_path(spark, "collection"), tables.read_docs(spark, base_dir))
+    written = collection.load(tables.read_pages(spark, base_dir), tables.read_runs(spark, base_dir))
+    return written.select(schemas.KEY, "action", "last_interpreted", "changed_fields")
