@@ -11,6 +11,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +36,33 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word: merge the adjacent pair of lowest rank, the leftmost first, until none is left."""
+    """Ids of one word: merge the adjacent pair of lowest rank, the leftmost first, until none is left.
+
+    Pairs wait in a heap by rank and place, so that a word of a million bytes takes seconds.
+    """
     if word in ranks:
         return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    none = len(ranks) + 1
-    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-    while pairs and (lowest := min(pairs)) < none:
-        i = pairs.index(lowest)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-    return [ranks[p] for p in parts]
+    size = len(word)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))  # where the next and last part start
+    heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+    heapify(heap)
+    while heap:
+        _, start, end = heappop(heap)
+        middle = after[start]
+        if not start < middle < end or after[middle] != end:  # one of the two parts has been merged since
+            continue
+        after[start], after[middle] = end, 0
+        if end < size:
+            before[end] = start
+            if (rank := ranks.get(word[start:after[end]])) is not None:
+                heappush(heap, (rank, start, after[end]))
+        if start and (rank := ranks.get(word[before[start]:end])) is not None:
+            heappush(heap, (rank, before[start], end))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start:after[start]]])
+        start = after[start]
+    return ids
 
 
 class WordEncoder:

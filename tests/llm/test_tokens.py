@@ -44,6 +44,23 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs):
         assert bytes(got[i].decoded) == (text or "").encode()
 
 
+def test_very_long_words_merge_in_order_of_rank():
+    """A word without end takes seconds, and gives what merging the lowest pair step by step gives."""
+    ranks = bpe.load_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    draw = random.Random(2)
+    for size in (0, 1, 2, 3, 7, 40, 300):
+        for letters in (b"a", b"est ", bytes(range(256))):
+            word = bytes(draw.choice(letters) for _ in range(size))
+            parts = [word[i:i + 1] for i in range(size)]
+            while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+                i = min(pairs)[1]
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            assert bpe.merge(word, ranks) == ([ranks[word]] if word in ranks else [ranks[p] for p in parts])
+    endless = bytes(draw.choice(b"abeinrst") for _ in range(300_000))
+    pieces = {rank: piece for piece, rank in ranks.items()}
+    assert b"".join(pieces[i] for i in bpe.merge(endless, ranks)) == endless
+
+
 def test_token_files_hold_every_id_in_document_order(spark, docs):
     path = scratch_path(spark, "token_files_test")
     token_files.write_token_files(docs, path, tokenizer_path("word_bpe_49k.json"), 2)
