@@ -6,6 +6,8 @@ observed species and cells are added up in many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ EARTH_KM = 6371.0
 SQUARE_KM = 2
 #: Areas below this come from rounding: the positions lie on one line.
 LEAST_KM2 = 0.001
+#: So few points of a species are passed on without looking for corners.
+FEW = 50
 
 
 def is_present() -> Column:
@@ -87,17 +91,21 @@ def hull(points: np.ndarray) -> np.ndarray:
     return np.array(half(ordered) + half(ordered[::-1]))
 
 
-def _corners(group: pa.Table) -> np.ndarray:
-    return hull(np.column_stack([group["x"].to_numpy(), group["y"].to_numpy()]))
-
-
-def _hull_of_strip(group: pa.Table) -> pa.Table:
-    corners = _corners(group)
-    return pa.table({"species": pa.array([group["species"][0].as_py()] * len(corners), pa.string()), "x": corners[:, 0], "y": corners[:, 1]})
+def outer_points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and species the corners around its points; where there are few, all of them."""
+    for batch in batches:
+        name = batch["species"].dictionary_encode()
+        code, points = name.indices.to_numpy(), np.column_stack([batch["x"].to_numpy(), batch["y"].to_numpy()])
+        order = np.argsort(code, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(code[order])) + 1)
+        kept = [hull(points[g]) if len(g) > FEW else points[g] for g in groups]
+        codes = np.repeat([code[g[0]] for g in groups if len(g)], [len(k) for k in kept if len(k)])
+        x, y = np.concatenate(kept).T
+        yield pa.RecordBatch.from_arrays([name.dictionary.take(pa.array(codes, pa.int64())), pa.array(x), pa.array(y)], names=["species", "x", "y"])
 
 
 def _area(group: pa.Table) -> pa.Table:
-    x, y = _corners(group).T
+    x, y = hull(np.column_stack([group["x"].to_numpy(), group["y"].to_numpy()])).T
     x, y = x - x[0], y - y[0]
     area = abs(float(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1)))) / 2
     return pa.table({"species": pa.array([group["species"][0].as_py()], pa.string()), "extent_km2": [area if area >= LEAST_KM2 else 0.0]})
@@ -107,8 +115,8 @@ def range_size(stg: DataFrame) -> DataFrame:
     """Extent and occupied area of each species on an equal-area plane, from its present observations.
 
     The extent is the area of the smallest convex polygon around all positions.  A corner of it is the
-    northernmost or southernmost position of its longitude, then a corner among those of its strip of
-    one degree, so a species with any number of positions sends few to the task that measures it.
+    northernmost or southernmost position of its longitude, and a corner around any part of the positions
+    that it is in, so a species with very many positions sends few to the task that measures it.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     valid = is_present() & lat.between(-90, 90) & lon.between(-180, 180)
@@ -117,8 +125,8 @@ def range_size(stg: DataFrame) -> DataFrame:
     squares = positions.groupBy("species", F.floor(F.col("x") / SQUARE_KM), F.floor(F.col("y") / SQUARE_KM)).agg(F.sum("n").alias("n"))
     occupied = squares.groupBy("species").agg(F.sum("n").alias("observations"),
                                               (F.count(F.lit(1)) * float(SQUARE_KM ** 2)).alias("occupied_km2"))
-    outer = positions.groupBy("species", "x").agg(F.array(F.min("y"), F.max("y")).alias("ends")).select(
-        "species", "x", F.explode("ends").alias("y"), F.floor(F.degrees(F.col("x") / EARTH_KM)).alias("strip"))
-    corners = outer.groupBy("species", "strip").applyInArrow(_hull_of_strip, "species string, x double, y double")
+    outer = positions.groupBy("species", "x").agg(F.array_distinct(F.array(F.min("y"), F.max("y"))).alias("ends")) \
+        .select("species", "x", F.explode("ends").alias("y"))
+    corners = outer.mapInArrow(outer_points, "species string, x double, y double")
     extent = corners.groupBy("species").applyInArrow(_area, "species string, extent_km2 double")
     return occupied.join(extent, "species").select("species", "observations", "extent_km2", "occupied_km2")
