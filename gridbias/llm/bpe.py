@@ -25,7 +25,7 @@ SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{
 WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words remembered by one Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 @lru_cache(maxsize=2)
@@ -74,6 +74,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, words: pa.ListArray) -> pa.ListArray:
+        pa.default_memory_pool().release_unused()  # workers live on, and so would what the last batch took
         coded = words.flatten().dictionary_encode()
         if len(self.known) > self.remembered:
             self.known = {}
