@@ -120,3 +120,17 @@ def test_stream_ingest_pages_equals_batch(spark, scrambled, tmp_path):
     assert grown.count() == tables.read_docs(spark, src).count() + got.count()
     docs_stream.run(tables.read_stream(spark, staged, "occurrence_pages"), proc, f"{root}/ck")
     assert proc.collection().count() == grown.count()
+
+
+def test_many_small_files_take_few_batches(spark, scrambled, tmp_path):
+    """Files that wait together are read together; one by one they lead to the same rows."""
+    _, dst = scrambled
+    taken = []
+
+    class Sizes:
+        def process(self, batch, batch_id):
+            taken.append(batch.count())
+
+    docs_stream.run(tables.read_stream(spark, dst, "occurrence_docs", None), Sizes(), str(tmp_path / "ck"))
+    assert taken == [tables.read_docs(spark, dst).count()]
+    _same(from_files.stream_dedup_docs(spark, dst), from_files.stream_dedup_docs(spark, dst, files_per_batch=1))
