@@ -134,3 +134,16 @@ def test_many_small_files_take_few_batches(spark, scrambled, tmp_path):
     docs_stream.run(tables.read_stream(spark, dst, "occurrence_docs", None), Sizes(), str(tmp_path / "ck"))
     assert taken == [tables.read_docs(spark, dst).count()]
     _same(from_files.stream_dedup_docs(spark, dst), from_files.stream_dedup_docs(spark, dst, files_per_batch=1))
+
+
+def _read_from(df, folder):
+    """The ``folder=<number>`` parts of the files behind ``df``."""
+    return {part for path in df.inputFiles() for part in path.split("/") if part.startswith(f"{folder}=")}
+
+
+def test_cell_counts_of_waiting_files_are_written_once(spark, scrambled):
+    _, dst = scrambled
+    together = from_files.stream_cell_counts(spark, dst)
+    one_by_one = from_files.stream_cell_counts(spark, dst, files_per_batch=1)
+    assert (_read_from(together, "version"), _read_from(one_by_one, "version")) == ({"version=0"}, {f"version={N_FILES - 1}"})
+    _same(together, one_by_one)
