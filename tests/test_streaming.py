@@ -147,3 +147,11 @@ def test_cell_counts_of_waiting_files_are_written_once(spark, scrambled):
     one_by_one = from_files.stream_cell_counts(spark, dst, files_per_batch=1)
     assert (_read_from(together, "version"), _read_from(one_by_one, "version")) == ({"version=0"}, {f"version={N_FILES - 1}"})
     _same(together, one_by_one)
+
+
+def test_bias_table_of_waiting_files_is_published_once(spark, scrambled):
+    _, dst = scrambled
+    together = from_files.stream_bias_metrics(spark, dst)
+    one_by_one = from_files.stream_bias_metrics(spark, dst, files_per_batch=1)
+    assert (_read_from(together, "batch"), _read_from(one_by_one, "batch")) == ({"batch=0"}, {f"batch={N_FILES - 1}"})
+    _same(together, one_by_one)
