@@ -1,14 +1,15 @@
 """Documents that describe the same sighting under different keys.
 
 Documents match if they agree in species, day and an observer and lie within a kilometre.  Matches
-chain, so a sighting is a connected component of documents.  No pairs of documents are formed:
+chain, so a sighting is a connected component of documents.  Nearly always few documents agree in
+species, day and observer, and those are compared where they meet.  Of more, no pairs are formed:
 positions are cut into cubes so small that everything in one belongs together, and only cubes near
 each other are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridbias import schemas
@@ -18,6 +19,11 @@ from gridbias.session import materialize
 #: Side of the blocks, in cubes, that near cubes are looked for in.
 BLOCK = 8
 
+#: So many documents of one species, day and observer are compared with each other directly.
+FEW = 64
+
+AXES = ("x", "y", "z")
+
 
 def _clean(name: Column) -> Column:
     return F.lower(F.trim(name))
@@ -39,34 +45,60 @@ def located(bronze: DataFrame) -> DataFrame:
     return rows.select("_id", "at", F.unhex(F.md5(F.concat("day", "name", F.lit(";"), "species").cast("binary"))).alias("what"))
 
 
+def _near(p: Column, q: Column, km: float) -> Column:
+    return sum(((p[c] - q[c]) * (p[c] - q[c]) for c in AXES), F.lit(0.0)) <= km * km
+
+
+def _links(docs: Column, km: float) -> Column:
+    """The pairs ``a``, ``b`` of documents in an array that lie within ``km`` of each other."""
+    def of(one: Column, n: Column) -> Column:
+        others = F.filter(F.slice(docs, n + 2, F.size(docs)), lambda other: _near(one["at"], other["at"], km))
+        return F.transform(others, lambda other: F.struct(one["_id"].alias("a"), other["_id"].alias("b")))
+
+    return F.flatten(F.transform(docs, of))
+
+
 def matches(rows: DataFrame, km: float = 1.0) -> DataFrame:
     """Pairs ``a``, ``b`` of document ids that connect all documents within ``km`` of each other.
 
+    Rows are brought together once.  Groups of more than ``FEW`` are stored in parts of about that
+    size, so that none has to fit in one row, and go through cubes.
+    """
+    number, many = F.count(F.lit(1)).over(Window.partitionBy("what")), F.col("number") > FEW
+    part = F.when(many, F.pmod(F.xxhash64("_id"), F.ceil(F.col("number") / FEW)))
+    parts = rows.withColumn("number", number).where("number > 1") \
+        .groupBy("what", part.alias("part")).agg(F.collect_set(F.struct("_id", "at")).alias("docs"))
+    few = F.col("part").isNull()
+    stored = materialize(parts.select(F.when(few, _links(F.col("docs"), km)).alias("links"),
+                                      *[F.when(~few, F.col(c)).alias(c) for c in ("what", "docs")]), "met")
+    large = stored.where("docs is not null").select("what", F.explode("docs").alias("doc")).select("what", "doc.*")
+    return stored.select(F.explode("links").alias("link")).select("link.*").where("a != b").unionByName(matches_in_cubes(large, km))
+
+
+def matches_in_cubes(rows: DataFrame, km: float = 1.0) -> DataFrame:
+    """As ``matches``, for any number of documents of one species, day and observer.
+
     A cube's diagonal is shorter than ``km``, so its documents all match its first one.  A position
     belongs to every block within ``km`` / 2; two positions within ``km`` then share the block that
     their middle lies in.  Inside a block, which has a fixed number of cubes, two cubes are connected
     as soon as one pair of positions is near enough.
     """
     side = km * 0.999 / 3 ** 0.5
-    axes = ("x", "y", "z")
-    cube = F.struct(*[F.floor(F.col(f"at.{c}") / side).alias(c) for c in axes])
+    cube = F.struct(*[F.floor(F.col(f"at.{c}") / side).alias(c) for c in AXES])
     cubes = materialize(rows.groupBy("what", cube.alias("cube")).agg(F.min("_id").alias("head"), F.collect_set("at").alias("places")), "cubes")
     inside = rows.withColumn("cube", cube).join(cubes.select("what", "cube", "head"), ["what", "cube"]) \
         .where(F.col("_id") != F.col("head")).select(F.col("_id").alias("a"), F.col("head").alias("b"))
 
     reach = cubes.select("what", "head", F.explode("places").alias("at"))
-    for c in axes:
+    for c in AXES:
         low, high = (F.floor((F.col(f"at.{c}") + d) / (side * BLOCK)) for d in (-km / 2, km / 2))
         reach = reach.withColumn(c, F.explode(F.array_distinct(F.array(low, high))))
-    blocks = reach.groupBy("what", *axes, "head").agg(F.collect_set("at").alias("places")) \
-        .groupBy("what", *axes).agg(F.collect_list(F.struct("head", "places")).alias("cubes")).where(F.size("cubes") > 1)
-
-    def near(p: Column, q: Column) -> Column:
-        return sum(((p[c] - q[c]) * (p[c] - q[c]) for c in axes), F.lit(0.0)) <= km * km
+    blocks = reach.groupBy("what", *AXES, "head").agg(F.collect_set("at").alias("places")) \
+        .groupBy("what", *AXES).agg(F.collect_list(F.struct("head", "places")).alias("cubes")).where(F.size("cubes") > 1)
 
     first = blocks.select(F.posexplode("cubes").alias("n", "one"), "cubes")
     pairs = first.select("one", F.explode(F.slice("cubes", F.col("n") + 2, F.size("cubes"))).alias("other"))
-    close = pairs.where(F.exists("one.places", lambda p: F.exists("other.places", lambda q: near(p, q))))
+    close = pairs.where(F.exists("one.places", lambda p: F.exists("other.places", lambda q: _near(p, q, km))))
     return inside.unionByName(close.select(F.col("one.head").alias("a"), F.col("other.head").alias("b"))).where("a != b")
 
 
@@ -100,9 +132,9 @@ def duplicate_sightings(bronze: DataFrame, km: float = 1.0) -> DataFrame:
 
     Copies with the same ``_id`` count once.
     """
-    docs = bronze.dropDuplicates(["_id"])
-    tied = materialize(connected(matches(materialize(located(docs), "located"), km)), "tied")
+    tied = materialize(connected(matches(located(bronze), km)), "tied")
     member = tied.unionByName(tied.select(F.col("root").alias("id"), "root").distinct())
-    rows = materialize(docs.select("_id", schemas.KEY).join(member.withColumnRenamed("id", "_id"), "_id"), "members")
+    rows = bronze.select("_id", schemas.KEY).join(member.withColumnRenamed("id", "_id"), "_id").dropDuplicates(["_id"])
+    rows = materialize(rows, "members")
     sizes = rows.groupBy("root").agg(F.count(F.lit(1)).alias("documents"), F.count_distinct(schemas.KEY).alias("keys"))
     return rows.join(sizes, "root").select("_id", schemas.KEY, F.col("root").alias("group_id"), "documents", "keys")

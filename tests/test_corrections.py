@@ -180,3 +180,18 @@ def test_repeated_sightings(spark):
     assert {r._id: (r.group_id, r.documents, r["keys"]) for r in found} == want and len(found) == len(want)
     assert want["c059"][:2] == ("c000", 60) and len({w[0] for w in want.values()}) > 20
     assert sightings.duplicate_sightings(docs.where("false")).count() == 0
+
+
+def test_few_documents_are_compared_where_they_meet(spark, monkeypatch):
+    """Made-up documents of a common and many rare species: only the common one goes through cubes."""
+    draw = random.Random(5)
+    names = ["Common"] * 200 + [f"Rare {n // 3}" for n in range(150)]
+    rows = [(f"{n:03}", name, "2020-01-01", "Di", 10 + draw.random() * 0.05, 20 + draw.random() * 0.02) for n, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "_id string, species string, eventDate string, recordedBy string, decimalLatitude double, decimalLongitude double")
+    located = sightings.located(docs)
+    in_cubes = sightings.matches_in_cubes
+    seen = []
+    monkeypatch.setattr(sightings, "matches_in_cubes", lambda large, km: seen.append(large.count()) or in_cubes(large, km))
+    found = {tuple(r) for r in sightings.connected(sightings.matches(located)).collect()}
+    assert seen == [200] and found == {tuple(r) for r in sightings.connected(in_cubes(located)).collect()}
+    assert any(int(r[0]) >= 200 for r in found)
