@@ -155,3 +155,14 @@ def test_bias_table_of_waiting_files_is_published_once(spark, scrambled):
     one_by_one = from_files.stream_bias_metrics(spark, dst, files_per_batch=1)
     assert (_read_from(together, "batch"), _read_from(one_by_one, "batch")) == ({"batch=0"}, {f"batch={N_FILES - 1}"})
     _same(together, one_by_one)
+
+
+def test_waiting_page_files_are_loaded_together(spark, scrambled, tmp_path):
+    src, _ = scrambled
+    staged = str(tmp_path)
+    _split(src, staged, "occurrence_pages", 3, reverse=False, sort_by="fetch_id")
+    for name in ("occurrence_docs", "harvest_runs"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(staged, f"{name}.parquet"))
+    together = from_files.stream_ingest_pages(spark, staged)
+    assert _read_from(together, "batch") == {"batch=0"}
+    _same(together, from_files.stream_ingest_pages(spark, staged, files_per_batch=1))
