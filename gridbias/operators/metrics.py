@@ -185,6 +185,20 @@ def cells_as_coded(fact: DataFrame, species_coded: DataFrame, geo_coded: DataFra
     return materialize(cells.select(*CELL_ATTRIBUTES, *COVERAGE), "cells_as_coded")
 
 
+def _distinct_by_place(fact: DataFrame, cells: DataFrame, place: list[str], value: str, name: str) -> DataFrame:
+    """Distinct ``value``s per month and place, where a cell belongs to each place it has a row for.
+
+    All cells of a value's month are brought together before they are repeated for their places, so the
+    repeated rows are reduced where they arise and never travel.  The grid bounds the number of cells.
+    """
+    seen = fact.groupBy("year", "month", value).agg(F.collect_set("geo_key").alias("_cells"))
+    found = (seen.select("year", "month", value, F.explode("_cells").alias("geo_key"))
+             .join(F.broadcast(cells.select("geo_key", *place)), "geo_key")
+             .groupBy("year", "month", value).agg(F.collect_set(F.struct(*place)).alias("_places")))
+    return (found.select("year", "month", value, F.explode("_places").alias("_place")).select("year", "month", value, "_place.*")
+            .groupBy("year", "month", *place).agg(F.count(value).alias(name)))
+
+
 def monthly_distribution_as_coded(fact: DataFrame, species_coded: DataFrame,
                                   geo_coded: DataFrame) -> DataFrame:
     """Monthly distribution with the fan-out of repeated geography and species keys.
@@ -201,13 +215,8 @@ def monthly_distribution_as_coded(fact: DataFrame, species_coded: DataFrame,
     keys = ["year", "month", *place]
     counts = (per_cell.join(provinces, "geo_key")
               .groupBy(*keys).agg(F.sum(F.col("_p") * F.col("_w")).cast("bigint").alias("observations")))
-    mapping = provinces.select("geo_key", *place)
-    species = (fact.select("year", "month", "geo_key", "species_key").distinct()
-               .join(mapping, "geo_key").groupBy(*keys)
-               .agg(F.count_distinct("species_key").alias("species_richness")))
-    observers = (fact.select("year", "month", "geo_key", "recorded_by").distinct()
-                 .join(mapping, "geo_key").groupBy(*keys)
-                 .agg(F.count_distinct("recorded_by").alias("active_observers")))
+    species = _distinct_by_place(fact, provinces, place, "species_key", "species_richness")
+    observers = _distinct_by_place(fact, provinces, place, "recorded_by", "active_observers")
     return (counts.join(species, keys).join(observers, keys)
             .select("year", "month", calendar.month_name("month").alias("month_name"),
                     calendar.season("month").alias("season"), *place, "observations",

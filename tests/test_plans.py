@@ -43,3 +43,9 @@ def test_fact_needs_no_join(spark, small_dir):
     text = plan_text(Layers(spark, small_dir).fact)
     assert "Join" not in text
 
+
+
+def test_coded_reports_store_only_the_columns_they_count(spark, small_dir):
+    fact = from_files._coded(spark, small_dir)[0]
+    assert {"species_key", "geo_key", "recorded_by", "year", "month"} <= set(fact.columns)
+    assert not {"occurrence_id", "latitude", "longitude"} & set(fact.columns)
